@@ -1,0 +1,96 @@
+"""Bronze ingest: each requested period's current landing delivery, conformed, stamped and partitioned.
+
+Bronze holds the 19 landing columns in the declared schema, the lineage pair
+(``ingestion_timestamp``, ``source_file``) and integer ``year`` and ``month``
+partitions of the file's period. All requested periods go out in one write;
+should that write fail, each period is retried on its own so one bad period
+does not stop the others. Re-running replaces only the requested periods.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripyard.operators.stamps import select_periods, stamp_lineage
+from tripyard.schema import LANDING_COLUMNS, LANDING_FILE
+from tripyard.session import scratch_path
+from tripyard.sinks.files import overwrite_partitions
+from tripyard.sources.landing import current_files, with_file_period
+from tripyard.tables import Warehouse
+
+BRONZE_COLUMNS = LANDING_COLUMNS + ["ingestion_timestamp", "source_file", "year", "month"]
+
+
+def _status(spark: SparkSession, requested: list[tuple[int, int]], files: DataFrame, failed: set) -> DataFrame:
+    req = spark.createDataFrame(requested, "year int, month int")
+    joined = req.join(files.select("year", "month", LANDING_FILE, "rows"), ["year", "month"], "left")
+    failed_keys = [y * 100 + m for y, m in failed]
+    period = F.col("year") * 100 + F.col("month")
+    is_failed = period.isin(failed_keys) if failed_keys else F.lit(False)
+    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
+    status = F.when(is_failed, "failed").when(rows > 0, "ingested").otherwise("missing")
+    return joined.select(
+        "year", "month", F.col(LANDING_FILE).alias("source_file"), rows.alias("rows"), status.alias("status")
+    )
+
+
+def ingest_bronze(
+    spark: SparkSession,
+    landing: DataFrame,
+    bronze_path: str,
+    periods: list[tuple[int, int]] | None = None,
+    started_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Ingest the current delivery of each requested period into ``bronze_path``.
+
+    ``landing`` is conformed landing rows with ``landing_file`` and
+    ``file_modified_at``. ``periods`` defaults to every period delivered.
+    Returns one status row per requested period: 'ingested', 'missing' (no
+    non-empty file) or 'failed'. The status is computed on the small file
+    table; the rows themselves never reach the driver.
+    """
+    started_at = started_at or dt.datetime.now(dt.timezone.utc)
+    files = current_files(landing).cache()
+    if periods is None:
+        periods = [(r["year"], r["month"]) for r in files.select("year", "month").collect()]
+    requested = sorted({(int(y), int(m)) for y, m in periods})
+    rows = select_periods(with_file_period(landing, files), requested)
+    bronze = stamp_lineage(rows, LANDING_FILE, F.lit(started_at).cast("timestamp")).select(*BRONZE_COLUMNS)
+    failed: set = set()
+    if requested:
+        try:
+            overwrite_partitions(bronze, bronze_path)
+        except Exception:
+            for period in requested:
+                try:
+                    overwrite_partitions(select_periods(bronze, [period]), bronze_path)
+                except Exception:
+                    failed.add(period)
+    status = _status(spark, requested, files, failed).cache()
+    status.count()
+    files.unpersist()
+    return status
+
+
+def read_bronze(spark: SparkSession, bronze_path: str, periods: list[tuple[int, int]] | None = None) -> DataFrame:
+    """Read bronze back; ``year`` and ``month`` come from the partition folders and prune the scan."""
+    df = spark.read.parquet(bronze_path)
+    if periods is not None:
+        df = select_periods(df, periods)
+    return df.select(*BRONZE_COLUMNS)
+
+
+def bronze_ingest(
+    spark: SparkSession, root: str, periods: list[tuple[int, int]] | None = None, bronze_path: str | None = None
+) -> DataFrame:
+    """Ingest the warehouse's landing tables into bronze and return bronze as read back.
+
+    ``bronze_path`` defaults to a new folder under the session's shared
+    checkpoint folder.
+    """
+    bronze_path = bronze_path or scratch_path(spark, "bronze")
+    ingest_bronze(spark, Warehouse(spark, root).landing(), bronze_path, periods)
+    return read_bronze(spark, bronze_path, periods)

@@ -1,0 +1,94 @@
+"""Gold build: clean, decode and derive bronze rows into ``fact_trip``; refresh ``dim_location``.
+
+Per requested period, one small aggregate over bronze decides the action:
+'skipped' when bronze has no rows (gold left alone), 'cleared' when it has
+rows but none valid (its gold partition is emptied), 'built' otherwise. All
+built periods are written in one dynamic partition overwrite; keys come from
+``with_trip_id``, so a rebuilt period gets the same keys and other periods
+keep theirs. The dimension is written whole on every run, even when no
+period has rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripyard.functions.trips import is_valid_trip
+from tripyard.operators.cleaning import clean_trips
+from tripyard.operators.keys import with_trip_id
+from tripyard.operators.model import dim_location, fact_columns
+from tripyard.operators.stamps import select_periods
+from tripyard.pipelines.bronze import ingest_bronze
+from tripyard.schema import FACT_COLUMNS
+from tripyard.session import scratch_path
+from tripyard.sinks.files import clear_partitions, overwrite_partitions, overwrite_snapshot
+from tripyard.tables import Warehouse
+
+
+def build_fact(bronze: DataFrame) -> DataFrame:
+    """Valid bronze rows in the ``fact_trip`` layout with their ``trip_id``."""
+    return with_trip_id(fact_columns(clean_trips(bronze))).select(*FACT_COLUMNS)
+
+
+def period_actions(spark: SparkSession, bronze: DataFrame, periods: list[tuple[int, int]]) -> DataFrame:
+    """Per requested period: bronze rows, valid rows and the gold action (skipped, cleared, built)."""
+    counts = bronze.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("bronze_rows"), F.count(F.when(is_valid_trip(), 1)).alias("valid_rows")
+    )
+    req = spark.createDataFrame(periods, "year int, month int")
+    joined = req.join(counts, ["year", "month"], "left")
+    bronze_rows = F.coalesce(F.col("bronze_rows"), F.lit(0)).cast("bigint")
+    valid_rows = F.coalesce(F.col("valid_rows"), F.lit(0)).cast("bigint")
+    action = F.when(bronze_rows == 0, "skipped").when(valid_rows == 0, "cleared").otherwise("built")
+    return joined.select("year", "month", bronze_rows.alias("bronze_rows"), valid_rows.alias("valid_rows"), action.alias("action"))
+
+
+def build_gold(
+    spark: SparkSession,
+    bronze_path: str,
+    zones: DataFrame,
+    fact_path: str,
+    dim_path: str,
+    periods: list[tuple[int, int]] | None = None,
+) -> DataFrame:
+    """Build gold for ``periods`` (default: every period in bronze); return the per-period actions."""
+    bronze = spark.read.parquet(bronze_path)
+    if periods is None:
+        periods = [(r[0], r[1]) for r in bronze.select("year", "month").distinct().collect()]
+    periods = sorted({(int(y), int(m)) for y, m in periods})
+    selected = select_periods(bronze, periods)
+    actions = period_actions(spark, selected, periods).cache()
+    decided = {(r["year"], r["month"]): r["action"] for r in actions.collect()}
+    built = [p for p, a in decided.items() if a == "built"]
+    cleared = [p for p, a in decided.items() if a == "cleared"]
+    if built:
+        overwrite_partitions(build_fact(select_periods(bronze, built)), fact_path)
+    if cleared:
+        clear_partitions(spark, spark.createDataFrame([], build_fact(bronze).schema), fact_path, cleared)
+    overwrite_snapshot(dim_location(zones), dim_path)
+    return actions
+
+
+def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+
+
+def gold_build(spark: SparkSession, root: str, work_path: str | None = None) -> DataFrame:
+    """Full build from the warehouse's landing tables: bronze, then gold; returns ``fact_trip`` read back."""
+    work = work_path or scratch_path(spark, "warehouse")
+    wh = Warehouse(spark, root)
+    ingest_bronze(spark, wh.landing(), f"{work}/bronze/trip_data")
+    build_gold(spark, f"{work}/bronze/trip_data", wh.zones(), f"{work}/gold/fact_trip", f"{work}/gold/dim_location")
+    return read_fact(spark, f"{work}/gold/fact_trip")
+
+
+def _fact_rows_sql() -> str:
+    from tripyard.plans.transforms import FACT_COLUMNS_SQL
+    from tripyard.sources.landing import CURRENT_TRIPS_SQL
+
+    return CURRENT_TRIPS_SQL + f"SELECT {FACT_COLUMNS_SQL} FROM gold_trips"
+
+
+# DuckDB text of the fact rows gold holds, every column but the key (whose values are open).
+FACT_TRIP_WITHOUT_KEY_SQL = _fact_rows_sql()

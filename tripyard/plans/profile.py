@@ -304,3 +304,13 @@ SELECT r.year, r.month, coalesce(c.bronze_rows, 0) AS bronze_rows, coalesce(c.va
             WHEN coalesce(c.valid_rows, 0) = 0 THEN 'cleared' ELSE 'built' END AS action
 FROM requested r LEFT JOIN counts c USING (year, month)
 """
+
+
+PREVIEW_ROWS_SQL = CURRENT_TRIPS_SQL + """
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, RatecodeID,
+       store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount,
+       tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee, year, month
+FROM current_trips
+ORDER BY ALL NULLS FIRST
+LIMIT 10
+"""
