@@ -1,8 +1,9 @@
 """Profiles of bronze (the current landing rows) as the exploration notebook draws them.
 
-The whole profile is computed in one scan: rows are tagged per profile facet
-and aggregated with grouping sets, so adding a facet adds work to the same
-stage rather than another pass over the table.
+The combined profile is computed in one scan: each row is tagged once per
+profile facet inside the scan stage and every figure comes from one
+aggregation, so adding a facet adds work to that stage rather than another
+pass over the table.
 """
 
 from __future__ import annotations
