@@ -143,7 +143,7 @@ kept AS (
 ),
 parsed AS (
   SELECT *, coalesce(regexp_matches(token, '^[0-9]{4}-[0-9]{1,2}$')
-                     AND CAST(split_part(token, '-', 2) AS INT) BETWEEN 1 AND 12, false) AS valid
+                     AND TRY_CAST(split_part(token, '-', 2) AS INT) BETWEEN 1 AND 12, false) AS valid
   FROM kept
 ),
 typed AS (
