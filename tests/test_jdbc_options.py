@@ -1,0 +1,24 @@
+"""JDBC read options: split reads cover every row once and keep wall-clock timestamps (no database is started)."""
+
+from __future__ import annotations
+
+import pytest
+
+from tripyard.sources.jdbc import read_options
+
+
+def test_plain_read_keeps_wall_clock_and_fetch_size():
+    opts = read_options("jdbc:example://warehouse", "served_trips")
+    assert opts["preferTimestampNTZ"] == "true"
+    assert opts["fetchsize"] == "10000"
+    assert "partitionColumn" not in opts
+
+
+def test_split_read_names_column_bounds_and_ranges():
+    opts = read_options("jdbc:example://warehouse", "served_trips", partition_column="trip_id", bounds=(1, 99), partitions=4)
+    assert (opts["partitionColumn"], opts["lowerBound"], opts["upperBound"], opts["numPartitions"]) == ("trip_id", "1", "99", "4")
+
+
+def test_split_read_needs_bounds():
+    with pytest.raises(ValueError):
+        read_options("jdbc:example://warehouse", "served_trips", partition_column="trip_id", partitions=4)
