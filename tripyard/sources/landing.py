@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from tripyard.functions.trips import is_valid_trip, period_month, period_year
 from tripyard.schema import FILE_MODIFIED_AT, LANDING_FILE, LANDING_SCHEMA
+from tripyard.session import checkpoint_dir
 
 
 def conform_to_schema(df: DataFrame, target: T.StructType = LANDING_SCHEMA) -> DataFrame:
@@ -69,18 +70,24 @@ def delivered_files(landing: DataFrame) -> DataFrame:
     """One row per delivered landing file: period from its name, delivery time, row count.
 
     A partial aggregate: each task collapses its rows to one per file before
-    the (tiny) shuffle, so a file holding a third of all rows costs nothing extra.
+    the (tiny) shuffle, so a file holding a third of all rows costs nothing
+    extra. The result is checkpointed into the shared checkpoint folder: the
+    period is parsed once per file, and filters on it are not inferred back
+    through joins on ``landing_file`` into per-row regular expressions on the
+    trip scan.
     """
+    checkpoint_dir(landing.sparkSession)
     files = landing.groupBy(LANDING_FILE).agg(
         F.max(FILE_MODIFIED_AT).alias("delivered_at"), F.count(F.lit(1)).alias("rows")
     )
-    return files.select(
+    files = files.select(
         period_year(LANDING_FILE).alias("year"),
         period_month(LANDING_FILE).alias("month"),
         LANDING_FILE,
         "delivered_at",
         "rows",
     )
+    return files.checkpoint()
 
 
 def rank_deliveries(files: DataFrame) -> DataFrame:
