@@ -34,14 +34,17 @@ def test_keys_repeatable_under_repartition_and_period_subsets(spark, sf_mid):
 
 
 def test_identical_rows_get_distinct_keys_even_past_the_split(spark):
+    # Made-up trips: one group of 7 identical rows, cut into chunks of 3 copies.
     t = dt.datetime(2021, 3, 1, 8, 0)
     rows = [(2021, 3, t, 140, 10.0)] * 7 + [(2021, 3, t, 141, 12.5)] * 2 + [(2021, 4, None, 1, None)]
     df = spark.createDataFrame(rows, "year int, month int, ts timestamp_ntz, zone int, total double")
     small_split = with_trip_id(df, split=3).collect()
-    default_split = with_trip_id(df).collect()
     assert len(small_split) == len(rows) == len({r.trip_id for r in small_split})
-    assert sorted(map(repr, map(tuple, small_split))) == sorted(map(repr, map(tuple, default_split)))
-    # The period prefixes the key.
+    again = with_trip_id(df.repartition(5), split=3).collect()
+    assert sorted(map(repr, map(tuple, small_split))) == sorted(map(repr, map(tuple, again)))
+    # The period prefixes the key; the seven copies spread over three buckets (chunks of 3, 3 and 1).
     assert {r.trip_id // PER_PERIOD for r in small_split} == {202103, 202104}
-    copies = sorted(r.trip_id for r in small_split if r.zone == 140)
-    assert copies == list(range(copies[0], copies[0] + 7))
+    buckets = {(r.trip_id % PER_PERIOD) // 10**9 for r in small_split if r.zone == 140}
+    assert len(buckets) == 3
+    default_split = with_trip_id(df).collect()
+    assert len({r.trip_id for r in default_split}) == len(rows)

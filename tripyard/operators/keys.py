@@ -11,14 +11,17 @@
 
 Identical rows carry no identifier, yet each needs its own key. They are first
 collapsed into one row with a copy count (a partial aggregate, so a group of
-copies holding a third of the table is one row after the map side), numbered
-as a block of consecutive ``n``, and expanded again. Blocks larger than
-``split`` are cut into chunks that are spread over tasks before expanding, so
-no single task materialises a hot group of copies.
+copies holding a third of the table is one row after the map side). A count
+above ``split`` is cut into chunks of at most ``split`` copies, and chunk
+``q`` moves ``q`` buckets on, so the chunks of a huge group land in different
+window partitions. Each (chunk) row then gets a block of consecutive ``n`` by
+a running sum of copies within its bucket, and is expanded to that many rows
+where it is: no task expands more than ``split`` copies of one row per bucket
+it holds.
 
-The key depends only on the period's content: not on file splits, partition
-counts, cluster size, or which other periods are built in the same run.
-Grouping normalises ``-0.0`` to ``0.0`` and all NaNs to one NaN in the output.
+The key depends only on the period's content and ``split``: not on file
+splits, partition counts, cluster size, or which other periods are built in
+the same run. Grouping normalises ``-0.0`` to ``0.0`` and all NaNs to one NaN.
 """
 
 from __future__ import annotations
@@ -36,42 +39,33 @@ def with_trip_id(
 ) -> DataFrame:
     """Add a repeatable, unique ``key`` to ``rows``, which must carry integer ``year`` and ``month``.
 
-    ``content`` lists the columns that identify a row's content (default: all
+    ``content`` lists the columns that order a row's content (default: all
     columns). The output holds the same multiset of rows plus the key.
     """
     columns = [c for c in rows.columns if c not in ("year", "month", key)]
     content = content or columns
     copies = rows.groupBy("year", "month", *columns).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = copies.withColumn("_bucket", F.pmod(F.xxhash64(*content), F.lit(BUCKETS)))
-    order = [F.col(c).asc_nulls_first() for c in content]
+    chunks = copies.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / split)))
+    )
+    chunks = chunks.withColumns(
+        {
+            "_size": F.least(F.col("_copies") - F.col("_chunk") * split, F.lit(split).cast("bigint")),
+            "_bucket": (F.pmod(F.xxhash64(*content), F.lit(BUCKETS)) + F.col("_chunk")) % BUCKETS,
+        }
+    )
+    order = [F.col(c).asc_nulls_first() for c in content] + [F.col("_chunk")]
     w = (
         Window.partitionBy("year", "month", "_bucket")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    numbered = copies.withColumn("_first", F.sum("_copies").over(w) - F.col("_copies"))
-
-    # Blocks of at most ``split`` copies expand where they are.
-    small = numbered.where(F.col("_copies") <= split).withColumn(
-        "_k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1))
-    )
-    # Larger blocks are cut into chunks, spread over tasks, then expanded.
-    chunks = numbered.where(F.col("_copies") > split).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / split)))
-    )
-    chunks = chunks.repartition("year", "month", "_bucket", "_chunk")
-    big = chunks.withColumn(
-        "_k",
-        F.explode(
-            F.sequence(F.col("_chunk") * split, F.least(F.col("_copies"), (F.col("_chunk") + 1) * split) - 1)
-        ),
-    ).drop("_chunk")
-
+    numbered = chunks.withColumn("_first", F.sum("_size").over(w) - F.col("_size"))
+    expanded = numbered.withColumn("_k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_size") - 1)))
     n = F.col("_first") + F.col("_k")
     trip_id = (
         (F.col("year") * 100 + F.col("month")).cast("bigint") * PER_PERIOD
         + F.col("_bucket").cast("bigint") * PER_BUCKET
         + F.when(n < PER_BUCKET, n).otherwise(F.raise_error(F.lit("more than 10^9 rows in one key bucket")))
     )
-    out = small.unionByName(big).withColumn(key, trip_id)
-    return out.select(key, *[c for c in rows.columns if c != key])
+    return expanded.withColumn(key, trip_id).select(key, *[c for c in rows.columns if c != key])
