@@ -31,17 +31,25 @@ def build_fact(bronze: DataFrame) -> DataFrame:
     return with_trip_id(fact_columns(clean_trips(bronze))).select(*FACT_COLUMNS)
 
 
-def period_actions(spark: SparkSession, bronze: DataFrame, periods: list[tuple[int, int]]) -> DataFrame:
-    """Per requested period: bronze rows, valid rows and the gold action (skipped, cleared, built)."""
-    counts = bronze.groupBy("year", "month").agg(
+def period_actions(spark: SparkSession, bronze: DataFrame, periods: list[tuple[int, int]] | None) -> DataFrame:
+    """Per requested period (default: every period in bronze): bronze rows, valid rows and the gold action.
+
+    One aggregation over bronze, pruned to the requested partitions.
+    """
+    selected = bronze if periods is None else select_periods(bronze, periods)
+    counts = selected.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("bronze_rows"), F.count(F.when(is_valid_trip(), 1)).alias("valid_rows")
     )
-    req = spark.createDataFrame(periods, "year int, month int")
-    joined = req.join(counts, ["year", "month"], "left")
+    joined = counts
+    if periods is not None:
+        req = spark.createDataFrame(sorted({(int(y), int(m)) for y, m in periods}), "year int, month int")
+        joined = req.join(counts, ["year", "month"], "left")
     bronze_rows = F.coalesce(F.col("bronze_rows"), F.lit(0)).cast("bigint")
     valid_rows = F.coalesce(F.col("valid_rows"), F.lit(0)).cast("bigint")
     action = F.when(bronze_rows == 0, "skipped").when(valid_rows == 0, "cleared").otherwise("built")
-    return joined.select("year", "month", bronze_rows.alias("bronze_rows"), valid_rows.alias("valid_rows"), action.alias("action"))
+    return joined.select(
+        "year", "month", bronze_rows.alias("bronze_rows"), valid_rows.alias("valid_rows"), action.alias("action")
+    )
 
 
 def build_gold(
@@ -52,13 +60,13 @@ def build_gold(
     dim_path: str,
     periods: list[tuple[int, int]] | None = None,
 ) -> DataFrame:
-    """Build gold for ``periods`` (default: every period in bronze); return the per-period actions."""
+    """Build gold for ``periods`` (default: every period in bronze); return the per-period actions.
+
+    The actions (one row per period) are decided on the driver; built periods
+    are written in one dynamic partition overwrite, cleared ones emptied.
+    """
     bronze = spark.read.parquet(bronze_path)
-    if periods is None:
-        periods = [(r[0], r[1]) for r in bronze.select("year", "month").distinct().collect()]
-    periods = sorted({(int(y), int(m)) for y, m in periods})
-    selected = select_periods(bronze, periods)
-    actions = period_actions(spark, selected, periods).cache()
+    actions = spark.createDataFrame(period_actions(spark, bronze, periods).collect(), ACTIONS_SCHEMA)
     decided = {(r["year"], r["month"]): r["action"] for r in actions.collect()}
     built = [p for p, a in decided.items() if a == "built"]
     cleared = [p for p, a in decided.items() if a == "cleared"]
@@ -70,6 +78,9 @@ def build_gold(
     return actions
 
 
+ACTIONS_SCHEMA = "year int, month int, bronze_rows bigint, valid_rows bigint, action string"
+
+
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
 
