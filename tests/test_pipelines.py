@@ -9,9 +9,9 @@ import pytest
 from oracle import Rows, assert_same_rows, duckdb_rows
 from pyspark.sql import functions as F
 
-from tripyard.pipelines.backfill import backfill_periods, run_backfill
-from tripyard.pipelines.bronze import BRONZE_COLUMNS, bronze_ingest, ingest_bronze, read_bronze
-from tripyard.pipelines.gold import FACT_TRIP_WITHOUT_KEY_SQL, build_gold, gold_build, read_fact
+from tripyard.jobs.backfill import backfill_periods, run_backfill
+from tripyard.jobs.bronze import BRONZE_COLUMNS, bronze_ingest, ingest_bronze, read_bronze
+from tripyard.jobs.gold import FACT_TRIP_WITHOUT_KEY_SQL, build_gold, gold_build, read_fact
 from tripyard.schema import FACT_COLUMNS, LANDING_COLUMNS
 from tripyard.sources.landing import CURRENT_TRIPS_SQL
 from tripyard.tables import Warehouse

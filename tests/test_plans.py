@@ -6,7 +6,7 @@ import contextlib
 import io
 
 from tripyard.operators.stamps import select_periods
-from tripyard.pipelines.bronze import ingest_bronze
+from tripyard.jobs.bronze import ingest_bronze
 from tripyard.plans import analytics, profile, transforms
 from tripyard.sources.files import read_partitioned_layer
 from tripyard.tables import Warehouse

@@ -6,7 +6,7 @@ import pytest
 from oracle import assert_same_rows, duckdb_rows
 from pyspark.sql import functions as F
 
-from tripyard.pipelines.quarantine import REJECTED_ROWS_QUARANTINE_SQL, rejected_rows_quarantine, split_quarantine
+from tripyard.jobs.quarantine import REJECTED_ROWS_QUARANTINE_SQL, rejected_rows_quarantine, split_quarantine
 from tripyard.sinks.catalog import LoadRefused, load_table
 from tripyard.tables import Warehouse
 

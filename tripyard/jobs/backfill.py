@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.stamps import parse_period
-from tripyard.pipelines.bronze import ingest_bronze
-from tripyard.pipelines.gold import build_gold, read_fact
+from tripyard.jobs.bronze import ingest_bronze
+from tripyard.jobs.gold import build_gold, read_fact
 from tripyard.session import scratch_path
 from tripyard.sources.landing import delivered_files
 from tripyard.tables import Warehouse

@@ -19,7 +19,7 @@ from tripyard.operators.cleaning import clean_trips
 from tripyard.operators.keys import with_trip_id
 from tripyard.operators.model import dim_location, fact_columns
 from tripyard.operators.stamps import select_periods
-from tripyard.pipelines.bronze import ingest_bronze
+from tripyard.jobs.bronze import ingest_bronze
 from tripyard.schema import FACT_COLUMNS
 from tripyard.session import scratch_path
 from tripyard.sinks.files import clear_partitions, overwrite_partitions, overwrite_snapshot
