@@ -1,4 +1,4 @@
-"""JDBC read options: split reads cover every row once and keep wall-clock timestamps (no database is started)."""
+"""JDBC read options (no database is started) and session sizing settings."""
 
 from __future__ import annotations
 
@@ -22,3 +22,13 @@ def test_split_read_names_column_bounds_and_ranges():
 def test_split_read_needs_bounds():
     with pytest.raises(ValueError):
         read_options("jdbc:example://warehouse", "served_trips", partition_column="trip_id", partitions=4)
+
+
+def test_sizing_scales_partitions_with_input():
+    from tripyard.session import sizing_conf
+
+    small = sizing_conf(10 * 1024**2, executor_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = sizing_conf(100 * 1024**4, executor_cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

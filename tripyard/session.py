@@ -54,3 +54,23 @@ def local_session(cores: int | None = None, shuffle_partitions: int | None = Non
         .config("spark.driver.memory", "8g")
     )
     return builder.getOrCreate()
+
+
+def sizing_conf(input_bytes: int, executor_cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings that size scan splits and shuffles for a job reading ``input_bytes`` on ``executor_cores`` cores.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of
+    input (never fewer than two waves of the cores) and adaptive execution
+    merges small ones and splits skewed ones at run time, so a partition fits
+    in one task's memory share at any scale.
+    """
+    partitions = max(2 * executor_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
