@@ -121,3 +121,28 @@ def test_period_without_valid_rows_is_cleared_and_dimension_always_written(spark
     assert got == {(2021, 3): "cleared", (2022, 1): "skipped"}
     assert read_fact(spark, f"{work}/fact").count() == 0
     assert spark.read.parquet(f"{work}/dim").count() == 265
+
+
+def test_one_bad_period_does_not_stop_the_others(spark, scratch):
+    from pyspark.sql import types as T
+
+    from tripyard.schema import LANDING_COLUMNS
+    from tripyard.sources.landing import conform_to_schema
+
+    # Made-up landing rows of an old layout: one period holds a zone id too large for an int.
+    fields = [T.StructField(c, T.LongType() if c in ("PULocationID", "VendorID") else T.DoubleType()) for c in ("VendorID", "PULocationID", "trip_distance", "total_amount")]
+    schema = T.StructType(fields + [T.StructField("landing_file", T.StringType()), T.StructField("file_modified_at", T.TimestampType())])
+    when = dt.datetime(2021, 5, 1)
+    raw = spark.createDataFrame(
+        [
+            (1, 10, 1.0, 5.0, "arrivals/2021-05-01/trips_2021-04.parquet", when),
+            (1, 2**40, 1.0, 5.0, "arrivals/2021-06-01/trips_2021-05.parquet", when),
+        ],
+        schema,
+    )
+    landing = conform_to_schema(raw)
+    status = ingest_bronze(spark, landing, f"{scratch}/bronze", [(2021, 4), (2021, 5)])
+    got = {(r["year"], r["month"]): r["status"] for r in status.collect()}
+    assert got == {(2021, 4): "ingested", (2021, 5): "failed"}
+    assert read_bronze(spark, f"{scratch}/bronze").select("year", "month").distinct().collect() == [(2021, 4)]
+    assert set(LANDING_COLUMNS) <= set(read_bronze(spark, f"{scratch}/bronze").columns)

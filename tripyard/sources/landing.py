@@ -56,14 +56,28 @@ def union_layouts(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def read_landing(spark: SparkSession, paths: Iterable[str], target: T.StructType = LANDING_SCHEMA) -> DataFrame:
+def read_landing(
+    spark: SparkSession,
+    paths: Iterable[str],
+    target: T.StructType = LANDING_SCHEMA,
+    rebase_mode: str | None = None,
+) -> DataFrame:
     """Read landing data stored under ``paths``, one path per physical layout.
 
     Each path is scanned with its own footer schema, conformed to ``target``
     and unioned by name, so files whose types drift never meet in one scan
     (a plain multi-file read or ``mergeSchema`` fails on int64 versus double).
+    ``rebase_mode`` ('LEGACY' or 'CORRECTED') sets how dates and timestamps
+    before 1900 written by old writers are read; by default Spark's own rule.
     """
-    return union_layouts(conform_to_schema(spark.read.parquet(p), target) for p in paths)
+
+    def scan(path: str) -> DataFrame:
+        reader = spark.read
+        if rebase_mode:
+            reader = reader.option("datetimeRebaseMode", rebase_mode).option("int96RebaseMode", rebase_mode)
+        return reader.parquet(path)
+
+    return union_layouts(conform_to_schema(scan(p), target) for p in paths)
 
 
 def delivered_files(landing: DataFrame) -> DataFrame:
