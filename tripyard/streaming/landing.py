@@ -23,8 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripyard.functions.trips import PERIOD_IN_FILE_NAME
 from tripyard.schema import LANDING_COLUMNS
 from tripyard.sinks.files import overwrite_partitions, overwrite_snapshot
-from tripyard.sources.files import LANDING_FILE_GLOB, relative_name
-from tripyard.sources.landing import conform_to_schema, union_layouts
+from tripyard.sources.files import LANDING_FILE_GLOB, footer_layouts, read_by_layout, relative_name
 
 BRONZE_STREAM_COLUMNS = LANDING_COLUMNS + ["source_file", "year", "month"]
 
@@ -45,15 +44,9 @@ def landing_file_stream(spark: SparkSession, landing_root: str, files_per_batch:
     )
 
 
-def _read_files(spark: SparkSession, files: list[tuple[str, object]], landing_root: str) -> DataFrame:
-    by_schema: dict[str, list[str]] = {}
-    for path, _ in files:
-        by_schema.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
-    groups = [
-        conform_to_schema(spark.read.parquet(*paths)).withColumn("_path", F.col("_metadata.file_path"))
-        for paths in by_schema.values()
-    ]
-    rows = union_layouts(groups)
+def _read_files(spark: SparkSession, paths: list[str], landing_root: str) -> DataFrame:
+    listing = spark.createDataFrame([(p,) for p in paths], "path string")
+    rows = read_by_layout(spark, [(r["path"], r["layout"]) for r in footer_layouts(listing).collect()])
     return rows.select(
         *LANDING_COLUMNS,
         relative_name(F.col("_path"), landing_root).alias("source_file"),
@@ -86,7 +79,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, landing_root: str, bronz
     ).cache()
     winners = manifest.where(~F.col("held")).select("path", "arrived_at").collect()
     if winners:
-        rows = _read_files(spark, [(r["path"], r["arrived_at"]) for r in winners], landing_root)
+        rows = _read_files(spark, [r["path"] for r in winners], landing_root)
         overwrite_partitions(rows.select(*BRONZE_STREAM_COLUMNS), bronze_path)
     # The manifest is read above, so it is staged beside itself before replacing it.
     overwrite_snapshot(manifest.drop("held").coalesce(1), manifest_path + ".next")
