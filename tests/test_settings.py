@@ -6,6 +6,8 @@ import pytest
 
 from tripyard.sources.jdbc import read_options
 
+# The connection address below is made up for the test; nothing connects to it.
+
 
 def test_plain_read_keeps_wall_clock_and_fetch_size():
     opts = read_options("jdbc:example://warehouse", "served_trips")

@@ -26,17 +26,19 @@ def test_quarantine_counts_per_period(spark, sf_small, scratch):
 
 
 def test_catalog_load_modes(spark, scratch):
+    import uuid
+
+    db = f"load_test_{uuid.uuid4().hex[:8]}"
     df = spark.createDataFrame([(1, 2021, 3), (2, 2021, 4)], "trip_id long, year int, month int")
-    spark.sql("DROP DATABASE IF EXISTS load_test CASCADE")
-    first = load_table(spark, df, "load_test", "facts", "append", database_location=f"{scratch}/db").first()
+    first = load_table(spark, df, db, "facts", "append", database_location=f"{scratch}/db").first()
     assert (first.rows_before, first.rows_loaded, first.rows_after, first.status) == (0, 2, 2, "loaded")
-    second = load_table(spark, df, "load_test", "facts", "append").first()
+    second = load_table(spark, df, db, "facts", "append").first()
     assert (second.rows_before, second.rows_loaded, second.rows_after) == (2, 2, 4)
     with pytest.raises(LoadRefused):
-        load_table(spark, df, "load_test", "facts", "if_empty")
-    assert spark.table("load_test.facts").count() == 4
-    replaced = load_table(spark, df, "load_test", "facts", "replace").first()
+        load_table(spark, df, db, "facts", "if_empty")
+    assert spark.table(f"{db}.facts").count() == 4
+    replaced = load_table(spark, df, db, "facts", "replace").first()
     assert (replaced.rows_before, replaced.rows_after) == (4, 2)
-    fresh = load_table(spark, df, "load_test", "other", "if_empty").first()
+    fresh = load_table(spark, df, db, "other", "if_empty").first()
     assert (fresh.rows_before, fresh.rows_after, fresh.status) == (0, 2, "loaded")
-    spark.sql("DROP DATABASE IF EXISTS load_test CASCADE")
+    spark.sql(f"DROP DATABASE {db} CASCADE")
