@@ -7,7 +7,6 @@ import math
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tripyard.functions import decode_store_flag, elapsed_seconds, travel_time_text, truncate_to_int
 from tripyard.operators.cleaning import clean_trips, rejected_trips, strict_trips

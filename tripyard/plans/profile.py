@@ -17,7 +17,6 @@ from tripyard.sources.landing import CURRENT_TRIPS_SQL
 from tripyard.tables import Warehouse
 
 STAT_COLUMNS = ["trip_distance", "fare_amount", "total_amount"]
-FREQUENCY_COLUMNS = ["RatecodeID", "store_and_fwd_flag", "payment_type"]
 
 
 def cleaned_row_count(spark: SparkSession, root: str) -> DataFrame:
