@@ -94,3 +94,10 @@ def test_nan_distance_is_a_value(spark):
     df = spark.createDataFrame([(float("nan"), 1.0)], "trip_distance double, total_amount double")
     row = clean_trips(df).first()
     assert math.isnan(row.trip_distance)
+
+
+def test_code_text_handles_nan_and_null(spark):
+    from tripyard.plans.profile import code_text
+
+    df = spark.createDataFrame([(99.0,), (1.0,), (float("nan"),), (None,)], "RatecodeID double")
+    assert [r[0] for r in df.select(code_text("RatecodeID")).collect()] == ["99", "1", "NaN", None]

@@ -48,10 +48,16 @@ SELECT month, count(*) AS rows FROM current_trips GROUP BY 1
 """
 
 
+def code_text(column: str) -> F.Column:
+    """A numeric code as integer text ('99', '0'); NaN reads 'NaN' instead of failing the cast."""
+    c = F.col(column)
+    return F.when(F.isnan(c), F.lit("NaN")).otherwise(c.cast("bigint").cast("string"))
+
+
 def _frequency_values(df: DataFrame) -> DataFrame:
     """One row per (row, profiled column): codes as integer text, the flag as raw text."""
     pairs = F.array(
-        F.struct(F.lit("RatecodeID").alias("column_name"), F.col("RatecodeID").cast("bigint").cast("string").alias("value")),
+        F.struct(F.lit("RatecodeID").alias("column_name"), code_text("RatecodeID").alias("value")),
         F.struct(F.lit("store_and_fwd_flag").alias("column_name"), F.col("store_and_fwd_flag").alias("value")),
         F.struct(F.lit("payment_type").alias("column_name"), F.col("payment_type").cast("string").alias("value")),
     )
@@ -70,7 +76,9 @@ def value_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 VALUE_FREQUENCIES_SQL = CURRENT_TRIPS_SQL + """,
 strict AS (SELECT * FROM current_trips WHERE trip_distance > 0 AND total_amount > 0 AND passenger_count > 0)
-SELECT 'RatecodeID' AS column_name, CAST(CAST(trunc(RatecodeID) AS BIGINT) AS VARCHAR) AS value, count(*) AS rows
+SELECT 'RatecodeID' AS column_name,
+       CASE WHEN CAST(RatecodeID AS VARCHAR) = 'nan' THEN 'NaN'
+            ELSE CAST(TRY_CAST(trunc(RatecodeID) AS BIGINT) AS VARCHAR) END AS value, count(*) AS rows
 FROM strict GROUP BY 2
 UNION ALL
 SELECT 'store_and_fwd_flag', store_and_fwd_flag, count(*) FROM strict GROUP BY 2
@@ -143,7 +151,7 @@ def eda_profile(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit("month").alias("facet"), F.col("month").cast("string").alias("group_value")),
         F.struct(
             F.lit("RatecodeID").alias("facet"),
-            F.coalesce(F.col("RatecodeID").cast("bigint").cast("string"), F.lit("NULL")).alias("group_value"),
+            F.coalesce(code_text("RatecodeID"), F.lit("NULL")).alias("group_value"),
         ),
         F.struct(
             F.lit("store_and_fwd_flag").alias("facet"),
@@ -223,7 +231,8 @@ UNION ALL SELECT 'stats', c, NULL, 'stddev', sd FROM stats
 UNION ALL SELECT 'stats', c, NULL, 'min', lo FROM stats
 UNION ALL SELECT 'stats', c, NULL, 'max', hi FROM stats
 UNION ALL SELECT 'per_month', 'month', CAST(month AS VARCHAR), 'count', count(*) FROM current_trips GROUP BY month
-UNION ALL SELECT 'freq', 'RatecodeID', coalesce(CAST(CAST(trunc(RatecodeID) AS BIGINT) AS VARCHAR), 'NULL'),
+UNION ALL SELECT 'freq', 'RatecodeID', coalesce(CASE WHEN CAST(RatecodeID AS VARCHAR) = 'nan' THEN 'NaN'
+       ELSE CAST(TRY_CAST(trunc(RatecodeID) AS BIGINT) AS VARCHAR) END, 'NULL'),
        'count', count(*) FROM strict GROUP BY 3
 UNION ALL SELECT 'freq', 'store_and_fwd_flag', coalesce(store_and_fwd_flag, 'NULL'), 'count', count(*)
        FROM strict GROUP BY 3
