@@ -62,7 +62,8 @@ def segment_keys(substrings, starts: np.ndarray, lengths: np.ndarray, edits: int
             for shift in range(low, high + 1):
                 at = start + shift
                 fits = np.flatnonzero((at >= 0) & (at + size <= lengths))
-                key = mix(substrings(starts[fits] + at[fits], size[fits]) + target[fits].astype(np.uint64) * _LENGTH + X    probe = np.uint64(shorter > 0 or shift != 0)
+                key = mix(substrings(starts[fits] + at[fits], size[fits]) + target[fits].astype(np.uint64) * _LENGTH + np.full(1, number, np.uint64) * _PLACE)
+                probe = np.uint64(shorter > 0 or shift != 0)
                 keys.append(key & ~np.uint64(1) | probe)
                 lines.append(fits)
     return np.concatenate(keys), np.concatenate(lines)
