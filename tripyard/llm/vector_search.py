@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.tables import held
 
-TREE_ROWS = 16_384
+TREE_ROWS = 65_536
 QUERY_BLOCK = 2_048
-_PAGE = 128
+_PAGE = 4_096
 _FANOUT = 16
 
 
