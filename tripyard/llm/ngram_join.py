@@ -181,7 +181,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
 
     member = classes.where("first_id is not null").join(groups, classes.digest == groups.node)
     member = member.select(F.col("first_id").alias("doc_id"), "node", "component", band_of(F.col("n_shingles"), size_bands(percent).tolist()).alias("band"))
-    texts = docs.join(held(in_tiles(held(member, "candidates")), "tiles"), "doc_id").select("doc_id", "node", "component", "tile", "text")
+    texts = docs.hint("merge").join(held(in_tiles(held(member, "candidates")), "tiles"), "doc_id").select("doc_id", "node", "component", "tile", "text")
     links = texts.groupBy("component", "tile").applyInArrow(_linked(size, percent), "a long, b long")
     linked = connected_components(links)
 
