@@ -144,8 +144,12 @@ def _alike(edits: int):
         nodes = sorted(lines, key=lambda n: (len(lines[n]), n))
         group = np.arange(len(nodes))
         lengths = np.array([len(lines[n]) for n in nodes])
+        letters = np.stack([np.bincount(np.frombuffer(lines[n], dtype=np.uint8) & 63, minlength=64) for n in nodes]).astype(np.int32)
         for i, node in enumerate(nodes):
-            for j in range(i + 1, int(np.searchsorted(lengths, lengths[i] + edits, side="right"))):
+            others = np.arange(i + 1, np.searchsorted(lengths, lengths[i] + edits, side="right"))
+            others = others[group[others] != group[i]]
+            # An edit changes at most two letter counts by one.
+            for j in others[np.abs(letters[others] - letters[i]).sum(axis=1) <= 2 * edits].tolist():
                 if group[i] != group[j] and within_edits(lines[node], lines[nodes[j]], edits):
                     group[group == group[j]] = group[i]
         own = np.array(nodes, dtype=np.int64)
@@ -160,7 +164,7 @@ def near_lines(texts: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     buckets = 4 * shuffle_partitions(spark)
     keys = texts.mapInArrow(_bucketed_segments(edits, buckets), PACKED)
     groups = held(connected_components(keys.groupBy("bucket").applyInArrow(link_holders, "a long, b long")), "near-lines")
-    lines = texts.mapInArrow(_line_texts, "node long, content binary").join(groups, "node").dropDuplicates(["node"])
+    lines = texts.mapInArrow(_line_texts, "node long, content binary").hint("merge").join(groups, "node").dropDuplicates(["node"])
     lines = held(lines, "near-line-texts")
     tiles = in_tiles(lines.select("component", "node", F.expr(f"length(content) div {edits + 1}").cast("int").alias("band")))
     links = lines.drop("component").join(tiles, "node").groupBy("component", "tile").applyInArrow(_alike(edits), "a long, b long")
