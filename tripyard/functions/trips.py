@@ -87,12 +87,12 @@ def truncate_to_int(col: str | Column, lenient: bool = False) -> Column:
 
 def period_year(landing_file: str | Column = "landing_file") -> Column:
     """Year of the period named in a landing file's name (not of any pickup time)."""
-    return F.regexp_extract(_c(landing_file), PERIOD_IN_FILE_NAME, 1).cast("int")
+    return F.regexp_extract(_c(landing_file), PERIOD_IN_FILE_NAME, 1).try_cast("int")
 
 
 def period_month(landing_file: str | Column = "landing_file") -> Column:
     """Month of the period named in a landing file's name, as an integer (01 is 1)."""
-    return F.regexp_extract(_c(landing_file), PERIOD_IN_FILE_NAME, 2).cast("int")
+    return F.regexp_extract(_c(landing_file), PERIOD_IN_FILE_NAME, 2).try_cast("int")
 
 
 def period_key(year: str | Column = "year", month: str | Column = "month") -> Column:

@@ -35,11 +35,6 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its size; otherwise leave the join to shuffle."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def lookup_role(
     df: DataFrame, dim: DataFrame, key: str, dim_key: str, columns: dict[str, str], broadcast: bool = False
 ) -> DataFrame:

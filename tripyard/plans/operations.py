@@ -20,7 +20,7 @@ from tripyard.sources.landing import CURRENT_TRIPS_SQL, delivered_files, rank_de
 from tripyard.tables import LANDING_TABLES, Warehouse
 
 # A well-formed period token: four ASCII digits, '-', one or two ASCII digits.
-PERIOD_TOKEN = r"^[0-9]{4}-[0-9]{1,2}$"
+PERIOD_TOKEN = r"^[0-9]{4}-[0-9]{1,2}\z"
 
 
 def _latest_attempts(fetch_log: DataFrame) -> DataFrame:

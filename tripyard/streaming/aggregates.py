@@ -59,7 +59,7 @@ def start_aggregate_stream(
     """Run a streaming aggregate, rewriting ``result_path`` with the full result after each batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_snapshot(batch.coalesce(1), result_path)
+        overwrite_snapshot(batch.repartition(1), result_path)
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
