@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.llm.tables import held
 from tripyard.llm.words import string_buffer
 
 #: A document is told by its id and text together, so rows that share an id do not mix.
@@ -39,10 +40,13 @@ class Lines:
 
 
 def repeated_lines(lines: DataFrame, group: str) -> DataFrame:
-    """The rows of ``lines`` (doc_id, text_key, line, ...) that are not the earliest of their ``group``, by doc_id and line."""
+    """The rows of ``lines`` (doc_id, text_key, line, ...) that are not the earliest of their ``group``, by doc_id and line.
+
+    The earliest places are written first: adaptive execution can then split a very frequent line's share of the join.
+    """
     place = F.struct("doc_id", "text_key", "line")
     first = lines.groupBy(group).agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest <> latest").drop("latest")
-    return lines.join(first, group).where(place != F.col("earliest")).drop("earliest")
+    return lines.join(held(first, "earliest-lines"), group).where(place != F.col("earliest")).drop("earliest")
 
 
 def _cut(spans: str, text: str):
