@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.errors import PySparkException
 
-from tripyard.functions import decode_store_flag, elapsed_seconds, travel_time_text, truncate_to_int
+from tripyard.functions.trips import decode_store_flag, elapsed_seconds, travel_time_text, truncate_to_int
 from tripyard.operators.cleaning import clean_trips, rejected_trips, strict_trips
 
 

@@ -25,6 +25,18 @@ def test_quarantine_counts_per_period(spark, sf_small, scratch):
     assert bad == 0
 
 
+def test_quarantine_rerun_leaves_no_earlier_rows(spark, sf_small, scratch):
+    current = Warehouse(spark, sf_small).current().where("year = 2021 and month = 3")
+    paths = f"{scratch}/again/gold", f"{scratch}/again/quarantine"
+    split_quarantine(spark, current, *paths)
+    valid = current.where("trip_distance > 0 and total_amount > 0")
+    split_quarantine(spark, valid, *paths)
+    assert spark.read.parquet(paths[1]).count() == 0
+    assert spark.read.parquet(paths[0]).count() == valid.count() > 0
+    reports = spark.read.parquet(f"{paths[1]}_report").orderBy("reported_at").collect()
+    assert [r.rejected_rows > 0 for r in reports] == [True, False]
+
+
 def test_catalog_load_modes(spark, scratch):
     import uuid
 

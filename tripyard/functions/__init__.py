@@ -1,29 +0,0 @@
-"""Scalar column expressions of the trip model."""
-
-from tripyard.functions.trips import (
-    SECONDS_PER_DAY,
-    clock_text,
-    decode_store_flag,
-    elapsed_seconds,
-    is_strict_trip,
-    is_valid_trip,
-    period_key,
-    period_month,
-    period_year,
-    travel_time_text,
-    truncate_to_int,
-)
-
-__all__ = [
-    "SECONDS_PER_DAY",
-    "clock_text",
-    "decode_store_flag",
-    "elapsed_seconds",
-    "is_strict_trip",
-    "is_valid_trip",
-    "period_key",
-    "period_month",
-    "period_year",
-    "travel_time_text",
-    "truncate_to_int",
-]

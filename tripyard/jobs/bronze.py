@@ -10,6 +10,7 @@ does not stop the others. Re-running replaces only the requested periods.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from tripyard.operators.stamps import select_periods, stamp_lineage
 from tripyard.schema import LANDING_COLUMNS, LANDING_FILE
 from tripyard.session import scratch_path
-from tripyard.sinks.files import overwrite_partitions
+from tripyard.sinks.files import append_report, overwrite_partitions
 from tripyard.sources.landing import current_files, with_file_period
 from tripyard.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 BRONZE_COLUMNS = LANDING_COLUMNS + ["ingestion_timestamp", "source_file", "year", "month"]
 
 
@@ -49,7 +52,8 @@ def ingest_bronze(
     ``landing`` is conformed landing rows with ``landing_file`` and
     ``file_modified_at``. ``periods`` defaults to every period delivered.
     Returns one status row per requested period: 'ingested', 'missing' (no
-    non-empty file) or 'failed'. The status is computed on the small file
+    non-empty file) or 'failed', and adds them to the reports in
+    ``<bronze_path>_report``; the causes of failures are logged. The status is computed on the small file
     table; the rows themselves never reach the driver.
     """
     started_at = started_at or dt.datetime.now(dt.timezone.utc)
@@ -64,13 +68,17 @@ def ingest_bronze(
         try:
             overwrite_partitions(bronze, bronze_path)
         except Exception:
+            log.exception("Ingest of %d periods failed; each is tried on its own", len(requested))
             for period in requested:
                 try:
                     overwrite_partitions(select_periods(bronze, [period]), bronze_path)
                 except Exception:
+                    log.exception("Ingest of %d-%02d failed", *period)
                     failed.add(period)
     status = _status(spark, requested, files, failed).cache()
-    status.count()
+    append_report(status, f"{bronze_path.rstrip('/')}_report")
+    for row in status.where("status = 'missing'").collect():
+        log.warning("No landing file with rows for %d-%02d", row["year"], row["month"])
     files.unpersist()
     return status
 

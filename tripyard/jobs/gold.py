@@ -22,7 +22,7 @@ from tripyard.operators.stamps import select_periods
 from tripyard.jobs.bronze import ingest_bronze
 from tripyard.schema import FACT_COLUMNS
 from tripyard.session import scratch_path
-from tripyard.sinks.files import clear_partitions, overwrite_partitions, overwrite_snapshot
+from tripyard.sinks.files import append_report, clear_partitions, overwrite_partitions, overwrite_snapshot
 from tripyard.tables import Warehouse
 
 
@@ -64,6 +64,7 @@ def build_gold(
 
     The actions (one row per period) are decided on the driver; built periods
     are written in one dynamic partition overwrite, cleared ones emptied.
+    They are also added to the reports in ``<fact_path>_report``.
     """
     bronze = spark.read.parquet(bronze_path)
     actions = spark.createDataFrame(period_actions(spark, bronze, periods).collect(), ACTIONS_SCHEMA)
@@ -75,6 +76,7 @@ def build_gold(
     if cleared:
         clear_partitions(spark, spark.createDataFrame([], build_fact(bronze).schema), fact_path, cleared)
     overwrite_snapshot(dim_location(zones), dim_path)
+    append_report(actions, f"{fact_path.rstrip('/')}_report")
     return actions
 
 

@@ -14,7 +14,7 @@ from tripyard.functions.trips import is_valid_trip
 from tripyard.operators.cleaning import rejection_reason
 from tripyard.schema import LANDING_COLUMNS, LANDING_FILE
 from tripyard.session import scratch_path
-from tripyard.sinks.files import overwrite_partitions
+from tripyard.sinks.files import append_report, clear_partitions, overwrite_partitions
 from tripyard.tables import Warehouse
 
 ROW_COLUMNS = LANDING_COLUMNS + ["source_file", "year", "month"]
@@ -24,17 +24,26 @@ QUARANTINE_COLUMNS = ROW_COLUMNS + ["reason"]
 def split_quarantine(spark: SparkSession, current: DataFrame, gold_path: str, quarantine_path: str) -> DataFrame:
     """Write valid rows to ``gold_path`` and rejected rows with a reason to ``quarantine_path``.
 
-    Returns per period: input, kept and rejected row counts (one aggregation
-    over the same rows, so the counts reconcile by construction).
+    A period without valid or without rejected rows has that partition emptied,
+    so a re-run leaves no earlier rows behind. Returns per period: input, kept
+    and rejected row counts, and adds them to the reports in
+    ``<quarantine_path>_report``.
     """
     rows = current.select(*LANDING_COLUMNS, F.col(LANDING_FILE).alias("source_file"), "year", "month")
     overwrite_partitions(rows.where(is_valid_trip()), gold_path)
-    overwrite_partitions(rows.where(~is_valid_trip()).withColumn("reason", rejection_reason()), quarantine_path)
-    return rows.groupBy("year", "month").agg(
+    rejected = rows.where(~is_valid_trip()).withColumn("reason", rejection_reason())
+    overwrite_partitions(rejected, quarantine_path)
+    counts = rows.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count(F.when(is_valid_trip(), 1)).alias("kept_rows"),
         F.count(F.when(~is_valid_trip(), 1)).alias("rejected_rows"),
     )
+    periods = counts.collect()  # at most one row per calendar month
+    clear_partitions(spark, rows, gold_path, [(p["year"], p["month"]) for p in periods if not p["kept_rows"]])
+    clear_partitions(spark, rejected, quarantine_path, [(p["year"], p["month"]) for p in periods if not p["rejected_rows"]])
+    report = spark.createDataFrame(periods, counts.schema)
+    append_report(report, f"{quarantine_path.rstrip('/')}_report")
+    return report
 
 
 def rejected_rows_quarantine(spark: SparkSession, root: str, work_path: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.trips import is_strict_trip, is_valid_trip
+from tripyard.functions.trips import is_valid_trip
 
 
 def clean_trips(df: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def rejected_trips(df: DataFrame) -> DataFrame:
 
 def strict_trips(df: DataFrame) -> DataFrame:
     """Profiling rule: the gold rule plus a positive passenger count (a NULL count is dropped)."""
-    return df.where(is_strict_trip())
+    return clean_trips(df).where(F.col("passenger_count") > 0)
 
 
 def rejection_reason() -> Column:

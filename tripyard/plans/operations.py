@@ -224,8 +224,10 @@ def ingest_latency(spark: SparkSession, root: str) -> DataFrame:
     periods = periods.withColumn("period", F.format_string("%04d-%02d", "year", "month"))
     ok = wh.table("fetch_log").where((F.col("http_status") == 200) & (F.col("content_length") > 0))
     ok = ok.select("period", "attempted_at")
-    joined = periods.join(ok, (periods["period"] == ok["period"]) & (ok["attempted_at"] >= periods["delivered_at"]), "left")
-    first = joined.groupBy("year", "month", "delivered_at").agg(F.min("attempted_at").alias("first_ok_fetch"))
+    # One row per calendar month is broadcast, so the log is reduced to its minima before any shuffle.
+    after = ok.join(F.broadcast(periods), "period").where("attempted_at >= delivered_at")
+    fetched = after.groupBy("period").agg(F.min("attempted_at").alias("first_ok_fetch"))
+    first = periods.join(fetched, "period", "left")
     hours = (F.unix_micros("first_ok_fetch") - F.unix_micros("delivered_at")) / 3_600_000_000
     return first.select("year", "month", "delivered_at", "first_ok_fetch", hours.alias("latency_hours"))
 

@@ -213,9 +213,9 @@ WHERE (year, month) IN ((2020, 4), (2022, 12), (2024, 1), (2030, 1))
 
 
 def conform_landing_schemas(spark: SparkSession, root: str) -> DataFrame:
-    """Every row of both layouts in the declared landing schema, with lineage columns."""
-    wh = Warehouse(spark, root)
-    return wh.landing().select(*LANDING_WITH_LINEAGE)
+    """Every row of both layouts in the declared landing schema, with lineage columns, then any further columns of a layout."""
+    landing = Warehouse(spark, root).landing()
+    return landing.select(*LANDING_WITH_LINEAGE, *(c for c in landing.columns if c not in LANDING_WITH_LINEAGE))
 
 
 CONFORM_LANDING_SCHEMAS_SQL = CURRENT_TRIPS_SQL + """

@@ -44,8 +44,10 @@ def load_table(
         report = _report(spark, name, mode, before, 0, before, "refused")
         raise LoadRefused(f"{name} holds {before} rows; nothing loaded: {report.first()}")
     observation = Observation("load")
-    counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = counted.write.format("parquet").partitionBy(*[c for c in partition_by if c in df.columns])
+    partitions = [c for c in partition_by if c in df.columns]
+    # Rows of a partition meet in a few tasks, which write a few files instead of one per task and partition.
+    gathered = df.hint("rebalance", *partitions) if partitions else df
+    writer = gathered.observe(observation, F.count(F.lit(1)).alias("rows")).write.format("parquet").partitionBy(*partitions)
     if mode == "replace" or not exists:
         writer.mode("overwrite").saveAsTable(name)
     else:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PERIOD_PARTITIONS = ("year", "month")
 
@@ -33,6 +34,11 @@ def overwrite_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def append_report(report: DataFrame, path: str) -> None:
+    """Add a job's per-period report, stamped with the time of writing, to those of earlier runs in ``path``."""
+    report.withColumn("reported_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(path)
+
+
 def clear_partitions(
     spark: SparkSession, df_schema_source: DataFrame, path: str, periods: Iterable[tuple[int, int]]
 ) -> None:

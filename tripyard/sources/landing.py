@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.functions.trips import is_valid_trip, period_month, period_year
+from tripyard.functions.trips import period_month, period_year
+from tripyard.operators.cleaning import clean_trips
 from tripyard.schema import FILE_MODIFIED_AT, LANDING_FILE, LANDING_SCHEMA
 from tripyard.session import checkpoint_dir
 
@@ -141,7 +142,7 @@ def current_rows(landing: DataFrame) -> DataFrame:
 
 def gold_rows(current: DataFrame) -> DataFrame:
     """Current rows that pass the gold cleaning rule."""
-    return current.where(is_valid_trip())
+    return clean_trips(current)
 
 
 # DuckDB text of the same definitions, for checking queries against an

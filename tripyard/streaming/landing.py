@@ -4,8 +4,8 @@ A ``binaryFile`` stream tracks which files have arrived (path and modification
 time only; contents are never read by it). Each micro-batch then reads its new
 files with the batch reader, grouped by footer layout so drifted files are
 conformed, and replaces the bronze partition of every period whose newest
-delivery is in the batch. A small manifest, one row per period, records the
-delivery bronze holds, so a delivery older than the one already ingested never
+delivery is in the batch. A small manifest, one row per ingested file, records the
+deliveries bronze has taken in, so a delivery older than the one already ingested never
 overwrites it.
 
 Exactly once: the stream's checkpoint records which files each batch held; a
@@ -16,13 +16,14 @@ stream only sees files it has not committed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.functions.trips import PERIOD_IN_FILE_NAME
 from tripyard.schema import LANDING_COLUMNS
-from tripyard.sinks.files import overwrite_partitions, overwrite_snapshot
+from tripyard.sinks.files import overwrite_partitions
 from tripyard.sources.files import LANDING_FILE_GLOB, footer_layouts, read_by_layout, relative_name
 
 BRONZE_STREAM_COLUMNS = LANDING_COLUMNS + ["source_file", "year", "month"]
@@ -66,10 +67,12 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, landing_root: str, bronz
     ).where(F.col("month").between(1, 12))
     try:
         held = spark.read.parquet(manifest_path)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         held = spark.createDataFrame([], "year int, month int, source_file string, arrived_at timestamp, path string")
     candidates = arrived.select("year", "month", "source_file", F.col("modificationTime").alias("arrived_at"), "path")
-    newest = Window.partitionBy("year", "month").orderBy(F.desc("arrived_at"), F.desc("source_file"))
+    newest = Window.partitionBy("year", "month").orderBy(F.desc("arrived_at"), F.desc("source_file"), F.desc("held"))
     manifest = (
         held.withColumn("held", F.lit(True))
         .unionByName(candidates.withColumn("held", F.lit(False)))
@@ -81,9 +84,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, landing_root: str, bronz
     if winners:
         rows = _read_files(spark, [r["path"] for r in winners], landing_root)
         overwrite_partitions(rows.select(*BRONZE_STREAM_COLUMNS), bronze_path)
-    # The manifest is read above, so it is staged beside itself before replacing it.
-    overwrite_snapshot(manifest.drop("held").coalesce(1), manifest_path + ".next")
-    overwrite_snapshot(spark.read.parquet(manifest_path + ".next").coalesce(1), manifest_path)
+        # Only ever added to: a crash before this line ingests the same files again, one after it finds them held.
+        manifest.where(~F.col("held")).drop("held").coalesce(1).write.mode("append").parquet(manifest_path)
     manifest.unpersist()
 
 
