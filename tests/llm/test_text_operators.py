@@ -13,7 +13,7 @@ from tripyard.llm.bpe import TOKENIZER_FILE, encode_and_decode, encoder, read_de
 from tripyard.llm.line_dedup import drop_repeated_lines, repeated_near_lines, within_edits
 from tripyard.llm.ngram_join import drop_near_copies, near_copy_groups
 from tripyard.llm.packing import packed_documents
-from tripyard.llm.passage_dedup import drop_repeated_passages, repeated_passages
+from tripyard.llm.passage_dedup import cut_passages, drop_repeated_passages
 from tripyard.llm.quality_rules import judged_documents
 from tripyard.llm.sharding import interleaved_shards
 from tripyard.llm.token_files import TOKENIZER_FILE as WORD_FILE
@@ -105,13 +105,22 @@ def test_repeated_passages_keep_offsets(spark, docs, none):
     passage = " ".join(f"word{i}" for i in range(60))
     texts = [f"start\n{passage}\nend", f"é other\n{passage.upper().replace(' ', '  ')}", passage, "start", None]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: (r.low, r.high) for r in repeated_passages(table).collect()}
-    assert found == {1: (8, len(texts[1])), 2: (0, len(passage))}
+    found = {r.doc_id: [tuple(s) for s in r["__removed"]] for r in cut_passages(table).collect() if r["__removed"]}
+    assert found == {1: [(8, len(texts[1]))], 2: [(0, len(passage))]}
     assert {r.doc_id: r.text for r in drop_repeated_passages(spark, table, "").collect()} == {0: texts[0], 1: "é other", 2: "", 3: "start", 4: None}
     assert drop_repeated_passages(spark, docs, "").count() == docs.count()
     assert drop_repeated_passages(spark, none, "").count() == 0
 
 
+def test_passages_inside_lines_go(spark):
+    sentences = [" ".join(f"w{i}x{j}" for j in range(12)) + "." for i in range(6)]
+    passage = " ".join(sentences)
+    texts = [f"An own start. {passage} An own end.\nNext.", f"Another start {passage} Another end.", f"One more. {passage}\nLast line.", f"Short quote: {sentences[1]} No more.", " . a", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in drop_repeated_passages(spark, table, "").collect()}
+    assert left == {0: texts[0], 1: f"Another start {sentences[0]} Another end.", 2: "One more.\nLast line.", 3: texts[3], 4: " . a", 5: None}
+
+
 def test_bpe_equals_the_library_and_decodes(docs, rows, none):
     path = tokenizer_path(TOKENIZER_FILE)
     bpe, library = encoder(read_definition(path)), Tokenizer.from_file(path)

@@ -23,11 +23,20 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 class Lines:
-    """The newline-separated lines of all rows of a string column, as byte and character ranges."""
+    """The newline-separated lines of all rows of a string column, as byte and character ranges.
 
-    def __init__(self, column: pa.Array):
+    With ``sentences``, a space after a full stop, question or exclamation mark ends a line too.
+    """
+
+    def __init__(self, column: pa.Array, sentences: bool = False):
         self.raw, bounds = string_buffer(column)
-        breaks = np.flatnonzero(self.raw == 10)
+        ends = self.raw == 10
+        if sentences:
+            after_mark = np.zeros(len(self.raw), dtype=bool)
+            after_mark[1:] = np.isin(self.raw[:-1], np.frombuffer(b".!?", dtype=np.uint8))
+            after_mark[bounds[bounds < len(self.raw)]] = False
+            ends |= (self.raw == 32) & after_mark
+        breaks = np.flatnonzero(ends)
         self.starts = np.sort(np.concatenate((bounds[:-1], breaks + 1)), kind="stable")
         self.ends = np.sort(np.concatenate((breaks, bounds[1:])), kind="stable")
         counts = np.searchsorted(breaks, bounds[1:]) - np.searchsorted(breaks, bounds[:-1]) + 1
