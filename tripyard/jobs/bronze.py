@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators.stamps import select_periods, stamp_lineage
+from tripyard.operators.stamps import select_periods, stamp_lineage, stamp_period
 from tripyard.schema import LANDING_COLUMNS, LANDING_FILE
 from tripyard.session import scratch_path
 from tripyard.sinks.files import append_report, overwrite_partitions
+from tripyard.sources.files import footer_layouts, latest_files, read_by_layout, relative_name, unused_files
 from tripyard.sources.landing import current_files, with_file_period
 from tripyard.tables import Warehouse
 
@@ -27,17 +29,40 @@ log = logging.getLogger(__name__)
 BRONZE_COLUMNS = LANDING_COLUMNS + ["ingestion_timestamp", "source_file", "year", "month"]
 
 
-def _status(spark: SparkSession, requested: list[tuple[int, int]], files: DataFrame, failed: set) -> DataFrame:
-    req = spark.createDataFrame(requested, "year int, month int")
-    joined = req.join(files.select("year", "month", LANDING_FILE, "rows"), ["year", "month"], "left")
-    failed_keys = [y * 100 + m for y, m in failed]
-    period = F.col("year") * 100 + F.col("month")
-    is_failed = period.isin(failed_keys) if failed_keys else F.lit(False)
-    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
-    status = F.when(is_failed, "failed").when(rows > 0, "ingested").otherwise("missing")
-    return joined.select(
-        "year", "month", F.col(LANDING_FILE).alias("source_file"), rows.alias("rows"), status.alias("status")
-    )
+Period = tuple[int, int]
+
+
+def _written(write: Callable[[list[Period]], None], periods: list[Period]) -> dict[Period, str]:
+    """Write all ``periods`` at once or, should that fail, each on its own; the causes of those that failed."""
+    if not periods:
+        return {}
+    try:
+        write(periods)
+        return {}
+    except Exception:
+        log.exception("Ingest of %d periods failed; each is tried on its own", len(periods))
+    causes = {}
+    for period in periods:
+        try:
+            write([period])
+        except Exception as error:
+            log.exception("Ingest of %d-%02d failed", *period)
+            causes[period] = f"{type(error).__name__}: {error}"[:1000]
+    return causes
+
+
+def _reported(spark: SparkSession, requested: list[Period], files: dict[Period, tuple[str, int]], causes: dict[Period, str], bronze_path: str) -> DataFrame:
+    """One status row per requested period, added to the reports beside bronze; ``files`` has name and rows by period."""
+    rows = []
+    for period in requested:
+        name, count = files.get(period, (None, 0))
+        status = "failed" if period in causes else "ingested" if count else "missing"
+        if status == "missing":
+            log.warning("No landing file with rows for %d-%02d", *period)
+        rows.append((*period, name, count, status, causes.get(period)))
+    report = spark.createDataFrame(rows, "year int, month int, source_file string, rows bigint, status string, cause string")
+    append_report(report, f"{bronze_path.rstrip('/')}_report")
+    return report
 
 
 def ingest_bronze(
@@ -52,35 +77,61 @@ def ingest_bronze(
     ``landing`` is conformed landing rows with ``landing_file`` and
     ``file_modified_at``. ``periods`` defaults to every period delivered.
     Returns one status row per requested period: 'ingested', 'missing' (no
-    non-empty file) or 'failed', and adds them to the reports in
-    ``<bronze_path>_report``; the causes of failures are logged. The status is computed on the small file
-    table; the rows themselves never reach the driver.
+    non-empty file) or 'failed' with the cause, and adds them to the reports in
+    ``<bronze_path>_report``. The driver sees one row per period; the scan is
+    filtered by the names of the requested periods' files.
+    """
+    started_at = started_at or dt.datetime.now(dt.timezone.utc)
+    current = current_files(landing)
+    files = {(r["year"], r["month"]): (r[LANDING_FILE], r["rows"]) for r in current.collect()}
+    requested = sorted(files if periods is None else {(int(y), int(m)) for y, m in periods})
+
+    def write(chosen: list[Period]) -> None:
+        names = [files[p][0] for p in chosen if p in files]
+        rows = with_file_period(landing.where(F.col(LANDING_FILE).isin(names)), select_periods(current, chosen))
+        overwrite_partitions(_stamped(rows, started_at), bronze_path)
+
+    return _reported(spark, requested, files, _written(write, requested), bronze_path)
+
+
+def _stamped(rows: DataFrame, started_at: dt.datetime) -> DataFrame:
+    return stamp_lineage(rows, LANDING_FILE, F.lit(started_at).cast("timestamp")).select(*BRONZE_COLUMNS)
+
+
+def ingest_landing_folder(
+    spark: SparkSession,
+    landing_root: str,
+    bronze_path: str,
+    periods: list[tuple[int, int]],
+    started_at: dt.datetime | None = None,
+    rebase_mode: str | None = None,
+) -> DataFrame:
+    """Ingest the current landing file of each requested period under ``landing_root`` into ``bronze_path``.
+
+    Only those files are opened, each read with its own layout; ``rebase_mode`` is
+    that of ``read_landing``. Returns and reports statuses as ``ingest_bronze``
+    does. Empty files and files without a period change nothing; they are logged
+    and added to ``<bronze_path>_unused_files``.
     """
     started_at = started_at or dt.datetime.now(dt.timezone.utc)
-    files = current_files(landing).cache()
-    if periods is None:
-        periods = [(r["year"], r["month"]) for r in files.select("year", "month").collect()]
     requested = sorted({(int(y), int(m)) for y, m in periods})
-    rows = select_periods(with_file_period(landing, files), requested)
-    bronze = stamp_lineage(rows, LANDING_FILE, F.lit(started_at).cast("timestamp")).select(*BRONZE_COLUMNS)
-    failed: set = set()
-    if requested:
-        try:
-            overwrite_partitions(bronze, bronze_path)
-        except Exception:
-            log.exception("Ingest of %d periods failed; each is tried on its own", len(requested))
-            for period in requested:
-                try:
-                    overwrite_partitions(select_periods(bronze, [period]), bronze_path)
-                except Exception:
-                    log.exception("Ingest of %d-%02d failed", *period)
-                    failed.add(period)
-    status = _status(spark, requested, files, failed).cache()
-    append_report(status, f"{bronze_path.rstrip('/')}_report")
-    for row in status.where("status = 'missing'").collect():
-        log.warning("No landing file with rows for %d-%02d", row["year"], row["month"])
-    files.unpersist()
-    return status
+    found = {(r["year"], r["month"]): r for r in select_periods(latest_files(spark, landing_root), requested).collect()}
+    files: dict[Period, tuple[str, int]] = {}
+
+    def write(chosen: list[Period]) -> None:
+        paths = {found[p]["path"]: p for p in chosen}
+        footers = footer_layouts(spark.createDataFrame([(p,) for p in paths], "path string")).collect()
+        rows = read_by_layout(spark, [(r["path"], r["layout"]) for r in footers], rebase_mode)
+        overwrite_partitions(_stamped(stamp_period(rows.withColumn(LANDING_FILE, relative_name(F.col("_path"), landing_root))), started_at), bronze_path)
+        files.update({paths[r["path"]]: (found[paths[r["path"]]]["source_file"], r["rows"]) for r in footers})
+
+    causes = _written(write, sorted(found))
+    files.update({p: (found[p]["source_file"], 0) for p in causes})
+    unused = unused_files(spark, landing_root)
+    append_report(unused, f"{bronze_path.rstrip('/')}_unused_files")
+    for row in unused.collect():
+        log.warning("Landing file %s is not used: %s", row["path"], row["reason"])
+    return _reported(spark, requested, files, causes, bronze_path)
 
 
 def read_bronze(spark: SparkSession, bronze_path: str, periods: list[tuple[int, int]] | None = None) -> DataFrame:

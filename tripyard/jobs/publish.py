@@ -14,7 +14,7 @@ by year and month). Publishing:
    the table's storage (staged, then committed partition by partition) and
    re-registers its partitions, drops requested periods that have no gold
    rows, and leaves every other period untouched;
-4. reconciles row counts per period after loading.
+4. reconciles the row counts of both tables after loading, and logs those that differ.
 
 Publishing twice gives the same tables. Connection secrets never appear
 here: catalog access goes through the session.
@@ -22,6 +22,8 @@ here: catalog access goes through the session.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ from tripyard.schema import SERVED_FACT_TYPES
 from tripyard.session import scratch_path
 from tripyard.sinks.files import overwrite_partitions
 
+log = logging.getLogger(__name__)
+
 DIM_TEXT = ["borough", "zone", "service_zone"]
 
 
@@ -118,7 +122,10 @@ def publish(
     if periods is None:
         periods = [(r[0], r[1]) for r in gold_fact.select("year", "month").distinct().collect()]
     periods = sorted({(int(y), int(m)) for y, m in periods})
-    fact = select_periods(gold_fact, periods)
+    # Computed once: every check, the load and the reconciliation read the staged rows.
+    staged = scratch_path(spark, "staged-fact")
+    select_periods(gold_fact, periods).write.parquet(staged)
+    fact = spark.read.parquet(staged)
 
     orphans = orphan_keys(
         fact, dimension, {"pickup": "pickup_location_id", "dropoff": "dropoff_location_id"}
@@ -153,7 +160,13 @@ def publish(
         F.coalesce("gold_rows", F.lit(0)).alias("gold_rows"),
         F.coalesce("served_rows", F.lit(0)).alias("served_rows"),
     )
-    reconciled = reconciled.withColumn("matches", F.col("gold_rows") == F.col("served_rows"))
+    dimension_rows = spark.createDataFrame([(merged.count(), spark.table(dim_name).count())], "gold_rows bigint, served_rows bigint")
+    reconciled = reconciled.withColumn("table_name", F.lit("served_trips")).unionByName(
+        dimension_rows.withColumn("table_name", F.lit("served_zones")), allowMissingColumns=True
+    )
+    reconciled = reconciled.withColumn("matches", F.col("gold_rows") == F.col("served_rows")).cache()
+    for row in reconciled.where("not matches").collect():
+        log.error("Row counts differ after publishing: %s", row)
     return {"orphans": orphans, "repeated_keys": repeated, "dimension": merged, "reconciliation": reconciled}
 
 

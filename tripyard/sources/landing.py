@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +57,14 @@ def union_layouts(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def landing_reader(spark: SparkSession, rebase_mode: str | None = None) -> DataFrameReader:
+    """A reader that takes old dates by ``rebase_mode``, or by Spark's own rule."""
+    reader = spark.read
+    if rebase_mode:
+        reader = reader.option("datetimeRebaseMode", rebase_mode).option("int96RebaseMode", rebase_mode)
+    return reader
+
+
 def read_landing(
     spark: SparkSession,
     paths: Iterable[str],
@@ -71,14 +79,7 @@ def read_landing(
     ``rebase_mode`` ('LEGACY' or 'CORRECTED') sets how dates and timestamps
     before 1900 written by old writers are read; by default Spark's own rule.
     """
-
-    def scan(path: str) -> DataFrame:
-        reader = spark.read
-        if rebase_mode:
-            reader = reader.option("datetimeRebaseMode", rebase_mode).option("int96RebaseMode", rebase_mode)
-        return reader.parquet(path)
-
-    return union_layouts(conform_to_schema(scan(p), target) for p in paths)
+    return union_layouts(conform_to_schema(landing_reader(spark, rebase_mode).parquet(p), target) for p in paths)
 
 
 def delivered_files(landing: DataFrame) -> DataFrame:
