@@ -203,6 +203,17 @@ def test_toxicity_on_held_out_rows(spark, none):
     assert toxicity_scores(none, train(table.limit(0))).count() == 0
 
 
+def test_toxicity_scores_keep_to_class_shares_beyond_the_sample(spark, monkeypatch):
+    """Made-up texts, one in ten toxic, with a word that three times as many of the toxic ones hold."""
+    monkeypatch.setattr("tripyard.llm.toxicity.SAMPLE_ROWS", 300)
+    rng = random.Random(4)
+    made = [(i, "plain words " + "zorkish " * (rng.random() < (0.2, 0.6)[i % 10 == 0]) + "here", int(i % 10 == 0)) for i in range(3000)]
+    table = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    scores = [r.score for r in toxicity_scores(table, train(table)).collect()]
+    assert abs(np.mean(scores) - 0.1) < 0.04
+    assert max(scores) < 0.35
+
+
 def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = {i: rng.integers(-3, 4, 6).astype(float).tolist() for i in range(400)}

@@ -3,7 +3,8 @@
 Every n-gram counts once per text and is scaled by its naive Bayes log-count ratio: how much
 more often toxic texts hold it than clean ones. N-grams whose ratio could be chance have no
 weight, so a long text is not judged by the sum of its ordinary words. The classifier is
-fitted on a bounded sample of labelled texts; every text is scored whole.
+fitted on a bounded sample of labelled texts, and its intercept then set for the shares that the
+classes have among all labelled texts; every text is scored whole.
 """
 
 from __future__ import annotations
@@ -123,7 +124,8 @@ def train(texts: DataFrame) -> ToxicityModel:
     fitted = LogisticRegression(maxIter=60, regParam=1e-3, standardization=False).fit(rows)
     rows.unpersist()
     model.weights[telling] = fitted.coefficients.toArray()[: len(telling)]
-    model.intercept = float(fitted.intercept)
+    # The sample may hold more of one class than the texts do: the odds go back to those of all labelled texts.
+    model.intercept = float(fitted.intercept) + float(np.log(sizes[1] / used[1]) - np.log(sizes[0] / used[0]))
     return model
 
 
