@@ -185,6 +185,22 @@ def test_quality_statistics_and_outliers(spark, none):
     assert judged_documents(none).count() == 0
 
 
+def test_small_sources_are_judged_by_their_language_or_all_rows(spark):
+    """Made-up texts; the odd ones have a bar after every word."""
+    rng = random.Random(6)
+    plain = lambda: _prose(rng, rng.randrange(80, 300))
+    odd = lambda: " ".join(f"{w} |" for w in _prose(rng, 90).split())
+    made = [(plain(), "en", "web") for _ in range(300)]
+    made += [(odd(), "en", "forum") for _ in range(6)] + [(odd(), "en", "mail"), (odd(), "de", "web"), (odd(), None, None)]
+    made += [(plain(), "en", "news"), (plain(), "fr", "web"), (plain(), None, "web")]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(made)], "doc_id long, text string, lang string, source string")
+    judged = judged_documents(table).collect()
+    kept = {r.doc_id for r in judged if r.kept}
+    assert len(judged) == len(made)
+    assert not kept & set(range(300, 309))
+    assert {309, 310, 311} <= kept
+
+
 def test_toxicity_on_held_out_rows(spark, none):
     rng = random.Random(9)
     made = []

@@ -112,6 +112,25 @@ def robust_distances(rows: DataFrame) -> DataFrame:
     return near
 
 
+def _strata(rows: DataFrame) -> DataFrame:
+    """For each language l and source s of ``rows``: ``own``, the stratum whose estimate judges its rows, and ``strata``, those they help to estimate.
+
+    An estimate comes from all rows of its source, language or table, also from those that have an own one.
+    """
+    by_source = rows.groupBy("lang", "source").agg(F.count("*").alias("of_source"))
+    by_lang = by_source.groupBy(F.col("lang").alias("l")).agg(F.sum("of_source").alias("of_lang"), F.min("of_source").alias("least_source"))
+    table = by_lang.agg((F.min("of_lang") < LEAST_ROWS).alias("has_small_lang"))
+    of_source, of_lang = F.to_json(F.array("l", "source")), F.to_json(F.array("l"))
+    large_source, large_lang = F.col("of_source") >= LEAST_ROWS, F.col("of_lang") >= LEAST_ROWS
+    used = F.array(F.when(large_source, of_source), F.when(large_lang & (F.col("least_source") < LEAST_ROWS), of_lang), F.when(F.col("has_small_lang"), F.lit("all")))
+    return by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).crossJoin(table).select(
+        "l",
+        F.col("source").alias("s"),
+        F.when(large_source, of_source).when(large_lang, of_lang).otherwise("all").alias("own"),
+        F.array_compact(used).alias("strata"),
+    )
+
+
 def judged_documents(docs: DataFrame) -> DataFrame:
     """Statistics of every row of ``docs`` (doc_id, text, lang, source), base_failed, distance and kept.
 
@@ -121,15 +140,9 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     stats = text_statistics(docs).withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
     stats = held(stats.withColumn("row", F.monotonically_increasing_id()), "text-statistics")
     sound = stats.where("not base_failed").select("row", "lang", "source", *(c.alias(n) for n, c in _vector().items()))
-    by_source = sound.groupBy("lang", "source").agg(F.count("*").alias("of_source"))
-    by_lang = sound.groupBy("lang").agg(F.count("*").alias("of_lang"))
-    level = by_source.withColumnRenamed("lang", "l").join(by_lang.withColumnRenamed("lang", "k"), F.col("l").eqNullSafe(F.col("k"))).select(
-        "l",
-        F.col("source").alias("s"),
-        F.when(F.col("of_source") >= LEAST_ROWS, F.to_json(F.array("l", "source"))).when(F.col("of_lang") >= LEAST_ROWS, F.to_json(F.array("l"))).otherwise("all").alias("stratum"),
-    )
-    rows = sound.join(held(level, "strata"), F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")))
-    judged = robust_distances(held(rows.select("row", "stratum", *LEAST_SPREAD), "statistic-vectors")).select("row", "distance")
+    rows = sound.join(held(_strata(sound), "strata"), F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")))
+    members = rows.select("row", "own", F.explode("strata").alias("stratum"), *LEAST_SPREAD)
+    judged = robust_distances(held(members, "statistic-vectors")).where("stratum = own").select("row", "distance")
     kept = ~F.col("base_failed") & (F.col("distance") <= CUTOFF)
     return stats.join(judged, "row", "left").drop("row").withColumn("kept", F.coalesce(kept, F.lit(False)))
 
