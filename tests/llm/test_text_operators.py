@@ -121,6 +121,14 @@ def test_passages_inside_lines_go(spark):
     assert left == {0: texts[0], 1: f"Another start {sentences[0]} Another end.", 2: "One more.\nLast line.", 3: texts[3], 4: " . a", 5: None}
 
 
+def test_passages_that_start_and_end_inside_sentences_lose_their_whole_sentences(spark):
+    first, whole, last = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 20), ("b", 18), ("c", 20)))
+    texts = [f"One {first}. {whole}. {last} one. See you soon.", f"Two {first}. {whole}. {last} two. See you soon."]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in drop_repeated_passages(spark, table, "").collect()}
+    assert left == {0: texts[0], 1: f"Two {first}. {last} two. See you soon."}
+
+
 def test_bpe_equals_the_library_and_decodes(docs, rows, none):
     path = tokenizer_path(TOKENIZER_FILE)
     bpe, library = encoder(read_definition(path)), Tokenizer.from_file(path)

@@ -19,7 +19,8 @@ from tripyard.llm.lines import ROW_KEY, Lines, keyed_texts
 from tripyard.llm.tables import documents, shuffle_partitions
 from tripyard.llm.words import hash_words, mix, pieces
 
-PASSAGE_WORDS = 25
+#: Shorter repeats are stock phrases and stay. A longer passage can have few whole sentences in common, so this is low.
+PASSAGE_WORDS = 15
 _UNIT_END = re.compile(r"(?<=[.!?]) |\n")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Where a unit lies, in the order that decides which occurrence is the earliest.
