@@ -2,18 +2,17 @@
 
 The serving warehouse is a database of the Spark catalog holding
 ``served_zones`` (location dimension) and ``served_trips`` (fact, partitioned
-by year and month). Publishing:
+by year and month), both views of versions (``tripyard.sinks.versions``). Publishing:
 
 1. runs the foreign- and primary-key checks the serving database would
    enforce, and reports them;
 2. merges the dimension: source ids take the source text, target-only ids
-   keep their most frequent row, repeats collapse to one row per id; the new
-   dimension is written to a fresh folder and the table switched to it in one
-   catalog operation, so readers see the old or the new dimension, never a mix;
-3. replaces the requested fact periods by a dynamic partition overwrite of
-   the table's storage (staged, then committed partition by partition) and
-   re-registers its partitions, drops requested periods that have no gold
-   rows, and leaves every other period untouched;
+   keep their most frequent row, repeats collapse to one row per id;
+3. writes the requested fact periods and puts them in a new version of the fact
+   beside the other periods' files; requested periods without gold rows are
+   left out. When both tables are written, each is switched in one catalog
+   operation, the dimension first: readers see the old or the new rows of all
+   requested periods, never a mix, and a failure before that changes nothing;
 4. reconciles the row counts of both tables after loading, and logs those that differ.
 
 Publishing twice gives the same tables. Connection secrets never appear
@@ -29,21 +28,19 @@ from pyspark.sql import functions as F
 
 from tripyard.operators.checks import key_violations, orphan_keys
 from tripyard.operators.stamps import select_periods
-from tripyard.schema import SERVED_FACT_TYPES
 from tripyard.session import scratch_path
-from tripyard.sinks.files import overwrite_partitions
+from tripyard.sinks.versions import current_version, turn_to, with_periods_replaced, write_version
 
 log = logging.getLogger(__name__)
 
 DIM_TEXT = ["borough", "zone", "service_zone"]
 
 
-def dimension_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The warehouse's location dimension after upserting the zone lookup into it, with each id's action."""
-    from tripyard.tables import Warehouse
-
-    wh = Warehouse(spark, root)
-    return merge_dimension(wh.zone_dimension(), wh.table("served_zones"))
+def apply_dimension_merge(spark: SparkSession, source: DataFrame, name: str) -> DataFrame:
+    """Upsert ``source`` into the dimension behind the view ``name`` in one step; returns the merged rows with their action."""
+    merged = merge_dimension(source, spark.table(current_version(spark, name)))
+    turn_to(spark, name, write_version(spark, name, merged.drop("action")))
+    return merged
 
 
 def merge_dimension(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -84,30 +81,10 @@ def merge_dimension(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def replace_table_data(spark: SparkSession, name: str, df: DataFrame, stage_root: str) -> None:
-    """Write ``df`` to a fresh folder, then point table ``name`` at it in one catalog operation."""
-    folder = scratch_path(spark, stage_root)
-    df.write.parquet(folder)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
-
-
-def table_location(spark: SparkSession, name: str) -> str:
-    """Storage location of a catalog table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    for r in rows:
-        if r[0] == "Location":
-            return r[1]
-    raise ValueError(f"{name} has no storage location")
-
-
 def served_layout(gold_fact: DataFrame, served: DataFrame) -> DataFrame:
-    """Gold fact rows cast to the serving table's columns and types, in its column order."""
-    types = {f.name: f.dataType for f in served.schema.fields}
-    return gold_fact.select(*[F.col(c).cast(types.get(c, SERVED_FACT_TYPES.get(c))).alias(c) for c in served.columns])
+    """Gold fact rows cast to the serving table's columns and types, in its column order; columns gold lacks are NULL."""
+    value = lambda f: (F.col(f.name) if f.name in gold_fact.columns else F.lit(None)).cast(f.dataType)
+    return gold_fact.select(*[value(f).alias(f.name) for f in served.schema.fields])
 
 
 def publish(
@@ -136,19 +113,11 @@ def publish(
     orphans.count()
     repeated.count()
 
-    merged = merge_dimension(dimension, spark.table(dim_name)).cache()
-    merged.count()
-    replace_table_data(spark, dim_name, merged.drop("action"), "served-zones")
-
-    served = spark.table(fact_name)
-    rows = served_layout(fact, served)
-    overwrite_partitions(rows, table_location(spark, fact_name))
-    spark.sql(f"ALTER TABLE {fact_name} RECOVER PARTITIONS")
-    with_rows = {(r[0], r[1]) for r in rows.select("year", "month").distinct().collect()}
-    for year, month in periods:
-        if (year, month) not in with_rows:
-            spark.sql(f"ALTER TABLE {fact_name} DROP IF EXISTS PARTITION (year={year}, month={month})")
-    spark.catalog.refreshTable(fact_name)
+    merged = merge_dimension(dimension, spark.table(current_version(spark, dim_name))).cache()
+    new_dimension = write_version(spark, dim_name, merged.drop("action"))
+    new_fact = with_periods_replaced(spark, fact_name, served_layout(fact, spark.table(fact_name)), periods)
+    turn_to(spark, dim_name, new_dimension)
+    turn_to(spark, fact_name, new_fact)
 
     expected = fact.groupBy("year", "month").agg(F.count(F.lit(1)).alias("gold_rows"))
     loaded = select_periods(spark.table(fact_name), periods).groupBy("year", "month").agg(
