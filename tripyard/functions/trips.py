@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 
-# A landing file is named ``trips_YYYY-MM.parquet``; its period is that YYYY-MM.
-PERIOD_IN_FILE_NAME = r"trips_(\d{4})-(\d{1,2})\.parquet$"
+
+
+def period_in_file_name(subject: str = "trips") -> str:
+    """Pattern of a landing file's name, ``<subject>_YYYY-MM.parquet``; its period is that YYYY-MM."""
+    return subject + r"_(\d{4})-(\d{1,2})\.parquet$"
+
+
+PERIOD_IN_FILE_NAME = period_in_file_name()
 
 
 def _c(col: str | Column) -> Column:
@@ -85,14 +91,14 @@ def truncate_to_int(col: str | Column, lenient: bool = False) -> Column:
     return col.try_cast("int") if lenient else col.cast("int")
 
 
-def period_year(landing_file: str | Column = "landing_file") -> Column:
+def period_year(landing_file: str | Column = "landing_file", subject: str = "trips") -> Column:
     """Year of the period named in a landing file's name (not of any pickup time)."""
-    return F.regexp_extract(_c(landing_file), PERIOD_IN_FILE_NAME, 1).try_cast("int")
+    return F.regexp_extract(_c(landing_file), period_in_file_name(subject), 1).try_cast("int")
 
 
-def period_month(landing_file: str | Column = "landing_file") -> Column:
+def period_month(landing_file: str | Column = "landing_file", subject: str = "trips") -> Column:
     """Month of the period named in a landing file's name, as an integer (01 is 1)."""
-    return F.regexp_extract(_c(landing_file), PERIOD_IN_FILE_NAME, 2).try_cast("int")
+    return F.regexp_extract(_c(landing_file), period_in_file_name(subject), 2).try_cast("int")
 
 
 def period_key(year: str | Column = "year", month: str | Column = "month") -> Column:

@@ -22,11 +22,13 @@ from tripyard.session import scratch_path
 from tripyard.sinks.files import append_report, overwrite_partitions
 from tripyard.sources.files import footer_layouts, latest_files, read_by_layout, relative_name, unused_files
 from tripyard.sources.landing import current_files, with_file_period
+from tripyard.subjects import TRIPS, Subject
 from tripyard.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
-BRONZE_COLUMNS = LANDING_COLUMNS + ["ingestion_timestamp", "source_file", "year", "month"]
+STAMPS = ["ingestion_timestamp", "source_file", "year", "month"]
+BRONZE_COLUMNS = LANDING_COLUMNS + STAMPS
 
 
 Period = tuple[int, int]
@@ -94,8 +96,8 @@ def ingest_bronze(
     return _reported(spark, requested, files, _written(write, requested), bronze_path)
 
 
-def _stamped(rows: DataFrame, started_at: dt.datetime) -> DataFrame:
-    return stamp_lineage(rows, LANDING_FILE, F.lit(started_at).cast("timestamp")).select(*BRONZE_COLUMNS)
+def _stamped(rows: DataFrame, started_at: dt.datetime, subject: Subject = TRIPS) -> DataFrame:
+    return stamp_lineage(rows, LANDING_FILE, F.lit(started_at).cast("timestamp")).select(*subject.landing.names, *STAMPS)
 
 
 def ingest_landing_folder(
@@ -105,8 +107,9 @@ def ingest_landing_folder(
     periods: list[tuple[int, int]],
     started_at: dt.datetime | None = None,
     rebase_mode: str | None = None,
+    subject: Subject = TRIPS,
 ) -> DataFrame:
-    """Ingest the current landing file of each requested period under ``landing_root`` into ``bronze_path``.
+    """Ingest the current landing file of each requested period of ``subject`` under ``landing_root`` into ``bronze_path``.
 
     Only those files are opened, each read with its own layout; ``rebase_mode`` is
     that of ``read_landing``. Returns and reports statuses as ``ingest_bronze``
@@ -115,19 +118,20 @@ def ingest_landing_folder(
     """
     started_at = started_at or dt.datetime.now(dt.timezone.utc)
     requested = sorted({(int(y), int(m)) for y, m in periods})
-    found = {(r["year"], r["month"]): r for r in select_periods(latest_files(spark, landing_root), requested).collect()}
+    found = {(r["year"], r["month"]): r for r in select_periods(latest_files(spark, landing_root, subject.name), requested).collect()}
     files: dict[Period, tuple[str, int]] = {}
 
     def write(chosen: list[Period]) -> None:
         paths = {found[p]["path"]: p for p in chosen}
         footers = footer_layouts(spark.createDataFrame([(p,) for p in paths], "path string")).collect()
-        rows = read_by_layout(spark, [(r["path"], r["layout"]) for r in footers], rebase_mode)
-        overwrite_partitions(_stamped(stamp_period(rows.withColumn(LANDING_FILE, relative_name(F.col("_path"), landing_root))), started_at), bronze_path)
+        rows = read_by_layout(spark, [(r["path"], r["layout"]) for r in footers], rebase_mode, subject.landing)
+        named = rows.withColumn(LANDING_FILE, relative_name(F.col("_path"), landing_root))
+        overwrite_partitions(_stamped(stamp_period(named, subject=subject.name), started_at, subject), bronze_path)
         files.update({paths[r["path"]]: (found[paths[r["path"]]]["source_file"], r["rows"]) for r in footers})
 
     causes = _written(write, sorted(found))
     files.update({p: (found[p]["source_file"], 0) for p in causes})
-    unused = unused_files(spark, landing_root)
+    unused = unused_files(spark, landing_root, subject.name)
     append_report(unused, f"{bronze_path.rstrip('/')}_unused_files")
     for row in unused.collect():
         log.warning("Landing file %s is not used: %s", row["path"], row["reason"])

@@ -11,34 +11,31 @@ period has rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.trips import is_valid_trip
-from tripyard.operators.cleaning import clean_trips
-from tripyard.operators.keys import with_trip_id
-from tripyard.operators.model import dim_location, fact_columns
 from tripyard.operators.stamps import select_periods
 from tripyard.jobs.bronze import ingest_bronze
 from tripyard.schema import FACT_COLUMNS
 from tripyard.session import scratch_path
 from tripyard.sinks.files import append_report, clear_partitions, overwrite_partitions, overwrite_snapshot
+from tripyard.subjects import TRIPS, Subject
 from tripyard.tables import Warehouse
 
 
-def build_fact(bronze: DataFrame) -> DataFrame:
-    """Valid bronze rows in the ``fact_trip`` layout with their ``trip_id``."""
-    return with_trip_id(fact_columns(clean_trips(bronze))).select(*FACT_COLUMNS)
-
-
-def period_actions(spark: SparkSession, bronze: DataFrame, periods: list[tuple[int, int]] | None) -> DataFrame:
+def period_actions(
+    spark: SparkSession, bronze: DataFrame, periods: list[tuple[int, int]] | None, valid: Callable[[], Column] = is_valid_trip
+) -> DataFrame:
     """Per requested period (default: every period in bronze): bronze rows, valid rows and the gold action.
 
     One aggregation over bronze, pruned to the requested partitions.
     """
     selected = bronze if periods is None else select_periods(bronze, periods)
     counts = selected.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("bronze_rows"), F.count(F.when(is_valid_trip(), 1)).alias("valid_rows")
+        F.count(F.lit(1)).alias("bronze_rows"), F.count(F.when(valid(), 1)).alias("valid_rows")
     )
     joined = counts
     if periods is not None:
@@ -55,27 +52,28 @@ def period_actions(spark: SparkSession, bronze: DataFrame, periods: list[tuple[i
 def build_gold(
     spark: SparkSession,
     bronze_path: str,
-    zones: DataFrame,
+    dimension: DataFrame,
     fact_path: str,
     dim_path: str,
     periods: list[tuple[int, int]] | None = None,
+    subject: Subject = TRIPS,
 ) -> DataFrame:
-    """Build gold for ``periods`` (default: every period in bronze); return the per-period actions.
+    """Build gold of ``subject`` for ``periods`` (default: every period in bronze); return the per-period actions.
 
     The actions (one row per period) are decided on the driver; built periods
     are written in one dynamic partition overwrite, cleared ones emptied.
     They are also added to the reports in ``<fact_path>_report``.
     """
     bronze = spark.read.parquet(bronze_path)
-    actions = spark.createDataFrame(period_actions(spark, bronze, periods).collect(), ACTIONS_SCHEMA)
+    actions = spark.createDataFrame(period_actions(spark, bronze, periods, subject.valid).collect(), ACTIONS_SCHEMA)
     decided = {(r["year"], r["month"]): r["action"] for r in actions.collect()}
     built = [p for p, a in decided.items() if a == "built"]
     cleared = [p for p, a in decided.items() if a == "cleared"]
     if built:
-        overwrite_partitions(build_fact(select_periods(bronze, built)), fact_path)
+        overwrite_partitions(subject.fact(select_periods(bronze, built)), fact_path)
     if cleared:
-        clear_partitions(spark, spark.createDataFrame([], build_fact(bronze).schema), fact_path, cleared)
-    overwrite_snapshot(dim_location(zones), dim_path)
+        clear_partitions(spark, spark.createDataFrame([], subject.fact(bronze).schema), fact_path, cleared)
+    overwrite_snapshot(subject.dimension(dimension), dim_path)
     append_report(actions, f"{fact_path.rstrip('/')}_report")
     return actions
 

@@ -11,21 +11,23 @@ from tripyard.operators.joins import fits_broadcast
 def orphan_keys(fact: DataFrame, dim: DataFrame, roles: dict[str, str], dim_key: str = "location_id") -> DataFrame:
     """Foreign-key check: per role, fact ids absent from the dimension, with their row counts.
 
-    ``roles`` maps role name to fact column. NULL ids are never orphans. The
+    ``roles`` maps role name to fact column. Ids are compared as the dimension's key type and returned
+    under its name. NULL ids are never orphans. The
     fact is first reduced to one row per (role, id) by a partial aggregate,
     so the anti join touches at most roles x distinct ids rows.
     """
-    keys = dim.select(F.col(dim_key).alias("location_id")).where(F.col("location_id").isNotNull()).distinct()
+    keys = dim.select(dim_key).where(F.col(dim_key).isNotNull()).distinct()
+    kind = dim.schema[dim_key].dataType
     if fits_broadcast(keys):
         keys = F.broadcast(keys)
     stacked = None
     for role, column in roles.items():
-        part = fact.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("int").alias("location_id")).agg(
+        part = fact.where(F.col(column).isNotNull()).groupBy(F.col(column).cast(kind).alias(dim_key)).agg(
             F.count(F.lit(1)).alias("rows")
         )
-        part = part.select(F.lit(role).alias("role"), "location_id", "rows")
+        part = part.select(F.lit(role).alias("role"), dim_key, "rows")
         stacked = part if stacked is None else stacked.unionByName(part)
-    return stacked.join(keys, "location_id", "left_anti").select("role", "location_id", "rows")
+    return stacked.join(keys, dim_key, "left_anti").select("role", dim_key, "rows")
 
 
 def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:

@@ -26,12 +26,12 @@ def stamp_lineage(df: DataFrame, source: Column | str, ingested_at: Column | Non
     )
 
 
-def stamp_period(df: DataFrame, landing_file: str = "landing_file") -> DataFrame:
+def stamp_period(df: DataFrame, landing_file: str = "landing_file", subject: str = "trips") -> DataFrame:
     """Add integer ``year`` and ``month`` of the period named in each row's landing file.
 
     The pickup time plays no part: a late or stray row stays in its file's period.
     """
-    return df.withColumns({"year": period_year(landing_file), "month": period_month(landing_file)})
+    return df.withColumns({"year": period_year(landing_file, subject), "month": period_month(landing_file, subject)})
 
 
 def select_periods(df: DataFrame, periods: Iterable[tuple[int, int]]) -> DataFrame:
