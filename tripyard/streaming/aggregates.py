@@ -20,14 +20,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.functions.trips import is_valid_trip
 from tripyard.sinks.files import overwrite_snapshot
-from tripyard.sources.files import LANDING_FILE_GLOB
+from tripyard.sources.files import landing_file_glob
 
 
 def landing_row_stream(spark: SparkSession, landing_root: str, schema: T.StructType, files_per_batch: int = 50) -> DataFrame:
     """Rows of landing files (one layout) as they arrive, oldest file first."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", LANDING_FILE_GLOB)
+        .option("pathGlobFilter", landing_file_glob())
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_root)

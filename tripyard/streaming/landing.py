@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripyard.functions.trips import PERIOD_IN_FILE_NAME
 from tripyard.schema import LANDING_COLUMNS
 from tripyard.sinks.files import overwrite_partitions
-from tripyard.sources.files import LANDING_FILE_GLOB, footer_layouts, read_by_layout, relative_name
+from tripyard.sources.files import landing_file_glob, footer_layouts, read_by_layout, relative_name
 
 BRONZE_STREAM_COLUMNS = LANDING_COLUMNS + ["source_file", "year", "month"]
 
@@ -37,7 +37,7 @@ def landing_file_stream(spark: SparkSession, landing_root: str, files_per_batch:
     return (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", LANDING_FILE_GLOB)
+        .option("pathGlobFilter", landing_file_glob())
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing_root)
