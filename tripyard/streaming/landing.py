@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripyard.functions.trips import PERIOD_IN_FILE_NAME
 from tripyard.schema import LANDING_COLUMNS
 from tripyard.sinks.files import overwrite_partitions
-from tripyard.sources.files import landing_file_glob, footer_layouts, read_by_layout, relative_name
+from tripyard.sources.files import footer_layouts, landing_file_glob, read_by_layout, relative_name
 
 BRONZE_STREAM_COLUMNS = LANDING_COLUMNS + ["source_file", "year", "month"]
 
