@@ -35,7 +35,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in byte-level vocabularies: itself, or 256 and on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in printable]
@@ -47,7 +47,7 @@ class ForcedBoundaryBpe:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        letters = _byte_letters()
+        letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {token: i for token, i in ranks.items() if i not in self.special.values()}

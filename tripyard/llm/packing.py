@@ -9,31 +9,46 @@ to the next island between epochs.
 
 from __future__ import annotations
 
+import functools
+import json
 import random
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.bpe import TOKENIZER_FILE, encoder, read_definition, tokenizer_path
+from tripyard.llm.bpe import TOKENIZER_FILE, byte_letters, read_definition, tokenizer_path
 from tripyard.llm.tables import documents, held, shuffle_partitions
 
 END_ID = 0
+#: How byte-level vocabularies split texts: contractions, words, numbers, other marks, white space.
+_WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+@functools.lru_cache(maxsize=1)
+def text_encoder(definition: str) -> tiktoken.Encoding:
+    """Encodes whole texts with a byte-level vocabulary file's tokens and keeps nothing of them."""
+    spec = json.loads(definition)
+    letters = byte_letters()
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("texts", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+
 def _token_pieces(definition: str, capacity: int):
     end = np.array([END_ID], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(definition)
+        encoding = text_encoder(definition)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = bpe.encode(text.as_py() or "") + end
+                ids = np.array(encoding.encode(text.as_py() or "", allowed_special="all"), dtype="<u4").tobytes() + end
                 count = len(ids) // 4
                 starts = [0] if count <= capacity else [*([0] if count % capacity else []), *range(count % capacity, count, capacity)]
                 for number, (low, high) in enumerate(zip(starts, [*starts[1:], count])):
