@@ -101,6 +101,30 @@ def test_repeated_and_near_lines(spark, none):
     assert drop_repeated_lines(spark, none, "").count() == 0
 
 
+def test_near_lines_match_all_pairs(spark):
+    """Made-up lines around the lengths where the number of edits changes."""
+    rng = random.Random(12)
+    lines = []
+    for length in [3, 18, 19, 20, 21, 22, 38, 39, 40, 41, 42, 70] * 3:
+        line = "".join(rng.choice("abc dé") for _ in range(length)).strip() or "x"
+        lines.append(line)
+        for _ in range(3):
+            at = rng.randrange(len(line) + 1)
+            line = rng.choice([line[:at] + "z" + line[at:], line[:at] + line[at + 1 :], line[:at] + "y" + line[at + 1 :]])
+            lines.append(line)
+    rng.shuffle(lines)
+    raw = [line.encode() for line in lines]
+    group = list(range(len(lines)))
+    for i, a in enumerate(raw):
+        for j, b in enumerate(raw[:i]):
+            shorter = min(len(a), len(b))
+            if group[i] != group[j] and within_edits(a, b, 2 if shorter >= 40 else 1 if shorter >= 20 else 0):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    table = spark.createDataFrame([(i, line, 1) for i, line in enumerate(lines)], "doc_id long, text string, component int")
+    assert {r.doc_id for r in repeated_near_lines(table).collect()} == {i for i, g in enumerate(group) if g != i}
+
+
 def test_repeated_passages_keep_offsets(spark, docs, none):
     passage = " ".join(f"word{i}" for i in range(60))
     texts = [f"start\n{passage}\nend", f"é other\n{passage.upper().replace(' ', '  ')}", passage, "start", None]
@@ -139,8 +163,17 @@ def test_bpe_equals_the_library_and_decodes(docs, rows, none):
     assert encode_and_decode(docs, path).count() == docs.count() and encode_and_decode(none, path).count() == 0
 
 
-def test_packing_is_gapless_and_tight(docs, none):
-    pieces = packed_documents(docs, tokenizer_path(TOKENIZER_FILE), capacity=256).collect()
+def test_packing_is_gapless_and_tight(docs, rows, none):
+    path = tokenizer_path(TOKENIZER_FILE)
+    pieces = packed_documents(docs, path, capacity=256).collect()
+    library, expected = Tokenizer.from_file(path), []
+    for doc_id, text, *_ in rows:
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]
+        first = len(ids) % 256 or 256 if len(ids) > 256 else len(ids)
+        for number, low in enumerate([0, *range(first, len(ids), 256)]):
+            part = ids[low : low + 256] if low else ids[:first]
+            expected.append((doc_id, number, low, len(part), zlib.crc32(np.array(part, dtype="<u4").tobytes())))
+    assert sorted(map(repr, expected)) == sorted(repr((p.doc_id, p.piece, p.start, p.length, p.ids_crc32)) for p in pieces)
     sequences = {}
     for p in sorted(pieces, key=lambda p: p.offset):
         assert p.offset == sequences.get(p.sequence_id, 0)
@@ -218,13 +251,14 @@ def test_toxicity_on_held_out_rows(spark, none):
             words[10:10] = [rng.choice(["zorkish", "zorkly", "zorker"]), "quuxed"]
         made.append((i, " ".join(words), int(i % 4 == 0)))
     table = spark.createDataFrame(made, "doc_id long, text string, toxic int")
-    model = train(table.where("doc_id < 300"))
+    labels = table.select("doc_id", "toxic")
+    model = train(table, labels.where("doc_id < 300"))
     scores = {r.doc_id: r.score for r in toxicity_scores(table, model).collect()}
     assert np.mean([(scores[i] >= 0.3) == bool(y) for i, _, y in made[300:]]) > 0.97
     odd = spark.createDataFrame([(1, None), (None, "")], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in toxicity_scores(odd, model).collect())
-    assert train(table.where("toxic = 0")).score("anything") < 0.3
-    assert toxicity_scores(none, train(table.limit(0))).count() == 0
+    assert train(table, labels.where("toxic = 0")).score("anything") < 0.3
+    assert toxicity_scores(none, train(table, labels.limit(0))).count() == 0
 
 
 def test_toxicity_scores_keep_to_class_shares_beyond_the_sample(spark, monkeypatch):
@@ -233,7 +267,7 @@ def test_toxicity_scores_keep_to_class_shares_beyond_the_sample(spark, monkeypat
     rng = random.Random(4)
     made = [(i, "plain words " + "zorkish " * (rng.random() < (0.2, 0.6)[i % 10 == 0]) + "here", int(i % 10 == 0)) for i in range(3000)]
     table = spark.createDataFrame(made, "doc_id long, text string, toxic int")
-    scores = [r.score for r in toxicity_scores(table, train(table)).collect()]
+    scores = [r.score for r in toxicity_scores(table, train(table, table.select("doc_id", "toxic"))).collect()]
     assert abs(np.mean(scores) - 0.1) < 0.04
     assert max(scores) < 0.35
 

@@ -91,13 +91,26 @@ def log_count_ratios(toxic: np.ndarray, clean: np.ndarray, toxic_texts: int, cle
     return np.where((toxic + clean >= LEAST_TEXTS) & (sure > LEAST_RATIO), ratio, 0.0)
 
 
-def train(texts: DataFrame) -> ToxicityModel:
-    """A model from labelled ``texts`` (doc_id, text, toxic 0 or 1). With one class or none, it scores every text by that class's share."""
-    sizes = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
+def fitting_sample(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """text and toxic of at most about SAMPLE_ROWS documents of each class, and how many labelled documents each class has.
+
+    They are chosen by id, so only chosen texts leave the scan.
+    """
+    known = held(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), "known-labels")
+    sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = {c: min(1.0, SAMPLE_ROWS / n) for c, n in sizes.items()}
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(5)), 11) * 2.0**-53
     chosen = chance < F.when(F.col("toxic") == 1, F.lit(share.get(1, 1.0))).otherwise(F.lit(share.get(0, 1.0)))
-    sample = held(texts.where(chosen).select("text", F.col("toxic").cast("int").alias("toxic")), "labelled")
+    texts = docs.select("doc_id", "text").join(F.broadcast(known.where(chosen)), "doc_id")
+    return held(texts.select("text", F.col("toxic").cast("int").alias("toxic")), "labelled"), sizes
+
+
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, each once; toxic 0 or 1).
+
+    With one class or none, it scores every text by that class's share.
+    """
+    sample, sizes = fitting_sample(docs, labels)
     used = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(used) < 2:
         share_toxic = 0.0 if not used.get(1) else 1.0
@@ -147,21 +160,21 @@ def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def _labelled(docs: DataFrame, root: str) -> DataFrame:
-    """Texts with a toxicity label, without the held-out part."""
-    labels = docs.sparkSession.read.parquet(f"{root}/labels.parquet").where("toxic in (0, 1)").where(~_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def _labels(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity labels by doc_id, without the held-out part."""
+    labels = spark.read.parquet(f"{root}/labels.parquet").where("toxic in (0, 1)").where(~_held_out())
+    return labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, from labels of three quarters of them."""
     docs = documents(spark, root, "doc_id", "text")
-    scores = toxicity_scores(docs, train(_labelled(docs, root)))
+    scores = toxicity_scores(docs, train(docs, _labels(spark, root)))
     return scores.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` without the documents that score as toxic. Rows that share a doc_id go together; rows without one stay."""
-    scores = toxicity_scores(docs, train(_labelled(docs, root)))
+    scores = toxicity_scores(docs, train(docs, _labels(spark, root)))
     toxic = held(scores.where(F.col("score") >= THRESHOLD).select("doc_id").distinct(), "toxic")
     return docs.join(toxic, "doc_id", "left_anti")
