@@ -21,9 +21,10 @@ from tripyard.llm.lines import ROW_KEY, Lines, keyed_texts, repeated_lines, with
 from tripyard.llm.tables import documents, held, shuffle_partitions
 from tripyard.llm.words import mix, pieces
 
-MAX_EDITS = 2
-#: Shorter lines are compared for equality only: a few edits make other words of them.
-NEAR_BYTES = 40
+#: Edits between near lines, by the bytes that the shorter line has at least. In shorter ones an edit makes other words.
+EDITS = {20: 1, 40: 2}
+#: Bytes of text that a task works on at a time; its arrays take about 25 times as much.
+_SLICE = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _LENGTH, _PLACE = np.uint64(0x632BE59BD9B4E019), np.uint64(0xD6E8FEB86659FD93)
 _LINE = "doc_id long, text_key long, line long, low long, high long, digest long"
@@ -69,6 +70,17 @@ def segment_keys(substrings, starts: np.ndarray, lengths: np.ndarray, edits: int
     return np.concatenate(keys), np.concatenate(lines)
 
 
+def _near_keys(substrings, starts: np.ndarray, lengths: np.ndarray, edits: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Segment keys of the lines for every number of edits they may be apart, and the line of each."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for (least, most), longer in zip(sorted(edits.items()), [*sorted(edits)[1:], None]):
+        # A line just above the next bound can be near a shorter one below it.
+        inside = np.flatnonzero((lengths >= least) & (True if longer is None else lengths < longer + most))
+        key, line = segment_keys(substrings, starts[inside], lengths[inside], most)
+        found.append((key, inside[line]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def within_edits(one: bytes, other: bytes, edits: int) -> bool:
     """Whether the edit distance is at most ``edits``; bit b of a state stands for the diagonal b - edits."""
     if abs(len(one) - len(other)) > edits:
@@ -93,7 +105,7 @@ def within_edits(one: bytes, other: bytes, edits: int) -> bool:
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in pieces(batch, limit=4 << 20):
+        for part in pieces(batch, limit=_SLICE):
             lines = Lines(part.column("text"))
             used = np.flatnonzero(lines.ends > lines.starts)
             digest = _Substrings(lines.raw)(lines.starts[used], (lines.ends - lines.starts)[used])
@@ -102,18 +114,18 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*keys, *(pa.array(n, pa.int64()) for n in numbers)], names=[f.split()[0] for f in _LINE.split(", ")])
 
 
-def _bucketed_segments(edits: int, buckets: int, flush: int = 1 << 21):
+def _bucketed_segments(edits: dict[int, int], buckets: int, flush: int = 1 << 19):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, nodes, waiting = [], [], 0
         for batch in batches:
-            for part in pieces(batch, limit=4 << 20):
+            for part in pieces(batch, limit=_SLICE):
                 lines = Lines(part.column("text"))
                 lengths = lines.ends - lines.starts
-                used = np.flatnonzero(lengths >= NEAR_BYTES)
+                used = np.flatnonzero(lengths >= min(edits))
                 substrings = _Substrings(lines.raw)
                 digest, first = np.unique(substrings(lines.starts[used], lengths[used]), return_index=True)
                 used = used[first]
-                key, line = segment_keys(substrings, lines.starts[used], lengths[used], edits)
+                key, line = _near_keys(substrings, lines.starts[used], lengths[used], edits)
                 keys.append(key)
                 nodes.append(digest[line])
                 waiting += len(key)
@@ -126,19 +138,22 @@ def _bucketed_segments(edits: int, buckets: int, flush: int = 1 << 21):
     return run
 
 
-def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in pieces(batch, limit=4 << 20):
-            lines = Lines(part.column("text"))
-            lengths = lines.ends - lines.starts
-            used = np.flatnonzero(lengths >= NEAR_BYTES)
-            digest, first = np.unique(_Substrings(lines.raw)(lines.starts[used], lengths[used]), return_index=True)
-            raw = lines.raw.tobytes()
-            texts = [raw[a:b] for a, b in zip(lines.starts[used[first]].tolist(), lines.ends[used[first]].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64)), pa.array(texts, pa.binary())], names=["node", "content"])
+def _line_texts(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch, limit=_SLICE):
+                lines = Lines(part.column("text"))
+                lengths = lines.ends - lines.starts
+                used = np.flatnonzero(lengths >= least)
+                digest, first = np.unique(_Substrings(lines.raw)(lines.starts[used], lengths[used]), return_index=True)
+                raw = lines.raw.tobytes()
+                texts = [raw[a:b] for a, b in zip(lines.starts[used[first]].tolist(), lines.ends[used[first]].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64)), pa.array(texts, pa.binary())], names=["node", "content"])
+
+    return run
 
 
-def _alike(edits: int):
+def _alike(edits: dict[int, int]):
     def run(table: pa.Table) -> pa.Table:
         lines = dict(zip(table.column("node").to_pylist(), table.column("content").to_pylist()))
         nodes = sorted(lines, key=lambda n: (len(lines[n]), n))
@@ -146,11 +161,12 @@ def _alike(edits: int):
         lengths = np.array([len(lines[n]) for n in nodes])
         letters = np.stack([np.bincount(np.frombuffer(lines[n], dtype=np.uint8) & 63, minlength=64) for n in nodes]).astype(np.int32)
         for i, node in enumerate(nodes):
-            others = np.arange(i + 1, np.searchsorted(lengths, lengths[i] + edits, side="right"))
+            most = max(edits[least] for least in edits if least <= lengths[i])
+            others = np.arange(i + 1, np.searchsorted(lengths, lengths[i] + most, side="right"))
             others = others[group[others] != group[i]]
             # An edit changes at most two letter counts by one.
-            for j in others[np.abs(letters[others] - letters[i]).sum(axis=1) <= 2 * edits].tolist():
-                if group[i] != group[j] and within_edits(lines[node], lines[nodes[j]], edits):
+            for j in others[np.abs(letters[others] - letters[i]).sum(axis=1) <= 2 * most].tolist():
+                if group[i] != group[j] and within_edits(lines[node], lines[nodes[j]], most):
                     group[group == group[j]] = group[i]
         own = np.array(nodes, dtype=np.int64)
         return pa.table({"a": pa.array(own[group], pa.int64()), "b": pa.array(own, pa.int64())})
@@ -158,23 +174,23 @@ def _alike(edits: int):
     return run
 
 
-def near_lines(texts: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def near_lines(texts: DataFrame, edits: dict[int, int] = EDITS) -> DataFrame:
     """node, component: lines of ``texts`` (doc_id, text_key, text) that others are near to, by digest, and their group."""
     spark = texts.sparkSession
     buckets = 4 * shuffle_partitions(spark)
     keys = texts.mapInArrow(_bucketed_segments(edits, buckets), PACKED)
     groups = held(connected_components(keys.groupBy("bucket").applyInArrow(link_holders, "a long, b long")), "near-lines")
-    lines = texts.mapInArrow(_line_texts, "node long, content binary").hint("merge").join(groups, "node").dropDuplicates(["node"])
+    lines = texts.mapInArrow(_line_texts(min(edits)), "node long, content binary").hint("merge").join(groups, "node").dropDuplicates(["node"])
     lines = held(lines, "near-line-texts")
-    tiles = in_tiles(lines.select("component", "node", F.expr(f"length(content) div {edits + 1}").cast("int").alias("band")))
+    tiles = in_tiles(lines.select("component", "node", F.expr(f"length(content) div {max(edits.values()) + 1}").cast("int").alias("band")))
     links = lines.drop("component").join(tiles, "node").groupBy("component", "tile").applyInArrow(_alike(edits), "a long, b long")
     return connected_components(links)
 
 
-def repeated_near_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def repeated_near_lines(docs: DataFrame, edits: dict[int, int] = EDITS) -> DataFrame:
     """Lines of ``docs`` that are not the earliest of their group: doc_id, text_key, line, low, high (character range).
 
-    A group is lines joined by equality or, from NEAR_BYTES on, by at most ``edits`` edits. Empty
+    A group is lines joined by equality or by as many edits as ``edits`` allows for the shorter one's bytes. Empty
     lines stay. Rows without doc_id or text take no part.
     """
     texts = keyed_texts(docs)
