@@ -120,7 +120,8 @@ def token_starts(spark: SparkSession, path: str) -> DataFrame:
     files = rows.groupBy("file_number").agg(F.sum("n_tokens").alias("tokens"))
     before = Window.orderBy("file_number").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file_number", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("earlier"))
-    return rows.join(files, "file_number").select("doc_id", (F.col("earlier") + F.col("place")).alias("start"), "n_tokens", "ids")
+    # One row per file.
+    return rows.join(F.broadcast(files), "file_number").select("doc_id", (F.col("earlier") + F.col("place")).alias("start"), "n_tokens", "ids")
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
