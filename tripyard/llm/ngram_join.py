@@ -6,8 +6,9 @@ Two texts link when ``100 * |intersection| >= percent * |union|`` of their shing
 2. Sets whose sizes lie in one band, or in neighbouring bands, can differ in at most k shingles.
    Cutting the hash range into more than k segments leaves at least one segment alike in both,
    so sets that could link share the digest of a segment. Digests meet in hashed buckets.
-3. Sets joined by shared digests form candidate groups. A large group is cut into tiles by size band;
-   in a tile, hashed bitmaps bound every overlap from above before sorted arrays are intersected.
+3. Sets joined by shared digests form candidate groups. A large group is cut into tiles by size band.
+   Hashed bitmaps of the sets meet in the tiles first and bound every overlap from above; that leaves much
+   smaller groups, and only their texts are sent to tiles, where sorted arrays are intersected.
 4. Connected components of the links give every document its group.
 """
 
@@ -27,7 +28,9 @@ from tripyard.llm.words import mix, pieces, shingle_sets
 
 _BAND = np.uint64(0x632BE59BD9B4E019)
 _SEGMENT = np.uint64(0xD6E8FEB86659FD93)
-_BITMAP_WORDS = 32
+_BITMAP_BITS = 2048
+#: Bytes of text that a task works on at a time.
+_SLICE = 1 << 20
 
 
 def size_bands(percent: int) -> np.ndarray:
@@ -43,15 +46,61 @@ def _set_digests(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64) * _BAND)
 
 
+def set_bitmaps(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row of 64-bit words per set: the bits that its members hash to."""
+    found = np.zeros((len(offsets) - 1, _BITMAP_BITS // 8), dtype=np.uint8)
+    for low in range(0, len(found), 1024):
+        bounds = offsets[low : low + 1025]
+        row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        bits = np.zeros((len(bounds) - 1, _BITMAP_BITS), dtype=bool)
+        bits[row, values[bounds[0] : bounds[-1]] % np.uint64(_BITMAP_BITS)] = True
+        found[low : low + 1024] = np.packbits(bits, axis=1)
+    return found.view(np.uint64)
+
+
+def _hopeful(i: int, sizes: np.ndarray, bitmaps: np.ndarray, group: np.ndarray, percent: int) -> np.ndarray:
+    """Sets after ``i`` (by size), in other groups, whose overlap with it may be large enough as far as the bitmaps tell."""
+    others = np.arange(i + 1, np.searchsorted(sizes, 100 * sizes[i] // percent, side="right"))
+    others = others[group[others] != group[i]]
+    missing = np.bitwise_count(bitmaps[i] & ~bitmaps[others]).sum(axis=1, dtype=np.int64)
+    extra = np.bitwise_count(bitmaps[others] & ~bitmaps[i]).sum(axis=1, dtype=np.int64)
+    bound = np.minimum(sizes[i] - missing, sizes[others] - extra)
+    return others[100 * bound >= percent * (sizes[i] + sizes[others] - bound)]
+
+
+def _maybe_linked(percent: int):
+    """Sets of a tile that their bitmaps do not tell apart, as edges from each to one of its group."""
+
+    def run(table: pa.Table) -> pa.Table:
+        sizes = table.column("n_shingles").to_numpy()
+        order = np.argsort(sizes, kind="stable")
+        sizes, node = sizes[order], table.column("node").to_numpy()[order]
+        bitmaps = np.frombuffer(b"".join(table.column("bitmap").to_pylist()), dtype=np.uint64).reshape(len(order), -1)[order]
+        group = np.arange(len(order))
+        for i in range(len(order)):
+            near = _hopeful(i, sizes, bitmaps, group, percent)
+            if len(near):
+                group[np.isin(group, group[near])] = group[i]
+        return pa.table({"a": pa.array(node[group], pa.int64()), "b": pa.array(node, pa.int64())})
+
+    return run
+
+
 def _features(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch):
+            for part in pieces(batch, limit=_SLICE):
                 values, offsets = shingle_sets(part.column("text"), size)
                 second = _set_digests(mix(values), offsets)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(_set_digests(values, offsets).view(np.int64)), pa.array(second.view(np.int64))],
-                    names=["doc_id", "n_shingles", "digest", "check"],
+                    [
+                        part.column("doc_id"),
+                        pa.array(np.diff(offsets)),
+                        pa.array(_set_digests(values, offsets).view(np.int64)),
+                        pa.array(second.view(np.int64)),
+                        pa.array([b.tobytes() for b in set_bitmaps(values, offsets)], pa.binary()),
+                    ],
+                    names=["doc_id", "n_shingles", "digest", "check", "bitmap"],
                 )
 
     return run
@@ -95,12 +144,12 @@ def segment_digests(values: np.ndarray, offsets: np.ndarray, percent: int) -> tu
     return np.concatenate(found), np.concatenate(rows)
 
 
-def _bucketed_digests(size: int, percent: int, buckets: int, flush: int = 1 << 21):
+def _bucketed_digests(size: int, percent: int, buckets: int, flush: int = 1 << 19):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         keys, nodes, waiting = [], [], 0
         for batch in batches:
-            for part in pieces(batch):
+            for part in pieces(batch, limit=_SLICE):
                 values, offsets = shingle_sets(part.column("text"), size)
                 digest = _set_digests(values, offsets)
                 key, row = segment_digests(values, offsets, percent)
@@ -136,20 +185,10 @@ def _linked(size: int, percent: int):
         order = order[np.argsort(sizes[order], kind="stable")]
         sizes = sizes[order]
         sets = [values[offsets[i] : offsets[i + 1]] for i in order]
-        bitmaps = np.zeros((len(order), _BITMAP_WORDS), dtype=np.uint64)
-        for row, members in enumerate(sets):
-            np.bitwise_or.at(bitmaps[row], (members >> np.uint64(6)) % np.uint64(_BITMAP_WORDS), np.uint64(1) << (members & np.uint64(63)))
+        bitmaps = set_bitmaps(values, offsets)[order]
         group = np.arange(len(order))
         for i in range(len(order)):
-            end = np.searchsorted(sizes, 100 * sizes[i] // percent, side="right")
-            others = np.arange(i + 1, end)
-            others = others[group[others] != group[i]]
-            if not len(others):
-                continue
-            missing = np.bitwise_count(bitmaps[i] & ~bitmaps[others]).sum(axis=1, dtype=np.int64)
-            extra = np.bitwise_count(bitmaps[others] & ~bitmaps[i]).sum(axis=1, dtype=np.int64)
-            bound = np.minimum(sizes[i] - missing, sizes[others] - extra)
-            for j in others[100 * bound >= percent * (sizes[i] + sizes[others] - bound)]:
+            for j in _hopeful(i, sizes, bitmaps, group, percent):
                 if group[j] == group[i]:
                     continue
                 common = int(np.isin(sets[i], sets[j], assume_unique=True, kind="sort").sum())
@@ -171,8 +210,8 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     spark = docs.sparkSession
-    features = held(docs.mapInArrow(_features(size), "doc_id long, n_shingles long, digest long, check long"), "shingle-counts")
-    classes = held(features.where("n_shingles > 0").groupBy("digest", "check").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles")), "equal-sets")
+    features = held(docs.mapInArrow(_features(size), "doc_id long, n_shingles long, digest long, check long, bitmap binary"), "shingle-counts")
+    classes = held(features.where("n_shingles > 0").groupBy("digest", "check").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap")), "equal-sets")
 
     total = features.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(shuffle_partitions(spark), total // 4_000_000 + 1)
@@ -180,13 +219,18 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     groups = connected_components(digests.groupBy("bucket").applyInArrow(link_holders, "a long, b long"))
 
     member = classes.where("first_id is not null").join(groups, classes.digest == groups.node)
-    member = member.select(F.col("first_id").alias("doc_id"), "node", "component", band_of(F.col("n_shingles"), size_bands(percent).tolist()).alias("band"))
-    texts = docs.hint("merge").join(held(in_tiles(held(member, "candidates")), "tiles"), "doc_id").select("doc_id", "node", "component", "tile", "text")
+    band = band_of(F.col("n_shingles"), size_bands(percent).tolist())
+    member = held(member.select(F.col("first_id").alias("doc_id"), "node", "component", band.alias("band"), "n_shingles", "bitmap"), "candidates")
+    # Comparing takes much longer than the few bytes of a tile suggest, so tiles are dealt to a set number of tasks.
+    tiles = in_tiles(member).select("component", "tile", "node", "n_shingles", "bitmap").repartition(4 * shuffle_partitions(spark), "component", "tile")
+    maybe = tiles.groupBy("component", "tile").applyInArrow(_maybe_linked(percent), "a long, b long")
+    member = held(member.select("doc_id", "node", "band").join(connected_components(maybe), "node"), "likely-copies")
+    texts = docs.hint("merge").join(held(in_tiles(member), "tiles"), "doc_id").select("doc_id", "node", "component", "tile", "text")
     links = texts.groupBy("component", "tile").applyInArrow(_linked(size, percent), "a long, b long")
     linked = connected_components(links)
 
     named = classes.join(linked, classes.first_id == linked.node, "left").select("digest", "check", F.coalesce("component", "first_id").alias("component_id"))
-    return features.join(named, ["digest", "check"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return features.drop("bitmap").join(named, ["digest", "check"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
