@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.session import scratch_path
+
 MODES = ("append", "replace", "if_empty")
 
 
@@ -63,3 +65,11 @@ def _report(spark: SparkSession, name: str, mode: str, before: int, loaded: int,
         [(name, mode, before, loaded, after, status)],
         "table_name string, mode string, rows_before bigint, rows_loaded bigint, rows_after bigint, status string",
     )
+
+
+def scratch_database(spark: SparkSession, label: str) -> str:
+    """A new database, named after ``label``, under the session's shared checkpoint folder."""
+    location = scratch_path(spark, label)
+    name = location.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {_quote(name)} LOCATION '{location}'")
+    return name
