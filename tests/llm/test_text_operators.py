@@ -71,6 +71,23 @@ def test_near_copy_groups_match_all_pairs(docs, rows, none):
     assert near_copy_groups(none).count() == 0
 
 
+def test_texts_made_of_common_phrases_link_like_all_pairs(spark):
+    rng = random.Random(11)
+    phrases = [_prose(rng, 12) for _ in range(12)]
+    texts = [" ".join(rng.choice(phrases) if rng.random() < share else _prose(rng, 6) for _ in range(rng.choice([1, 3, 12]))) for share in (0.5, 0.9, 1.0) for _ in range(60)]
+    texts += [" ".join([*t.split()[: rng.randrange(1, 12)], "made", "up", *t.split()[12:]]) for t in texts[::3]]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
+    sets = [_shingles(t, 5) for t in texts]
+    group = list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if 100 * len(one & sets[j]) >= 80 * len(one | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 20 < len(set(group)) < len(texts) - 20
+    assert {r.doc_id: r.component_id for r in near_copy_groups(table).collect()} == dict(enumerate(group))
+
+
 def test_near_copies_keep_one_of_each_group(spark, docs):
     kept = drop_near_copies(spark, docs, "")
     assert sorted(kept.columns) == sorted(docs.columns)

@@ -3,10 +3,10 @@
 Two texts link when ``100 * |intersection| >= percent * |union|`` of their shingle sets. The join is exact:
 
 1. Equal sets are collapsed to one class.
-2. Sets whose sizes lie in one band, or in neighbouring bands, can differ in at most k shingles.
-   Cutting the hash range into more than k segments leaves at least one segment alike in both,
-   so sets that could link share the digest of a segment. Digests meet in hashed buckets.
-3. Sets joined by shared digests form candidate groups. A large group is cut into tiles by size band.
+2. Linked sets have at least ``percent`` of each one's shingles in common. So if all shingles are put in one order,
+   by how many sets hold them, the rarest one that both hold has that many behind it in either set, itself
+   included. Sets meet by such shingles only, in hashed buckets; frequent phrases bring hardly any together.
+3. Sets that meet form candidate groups. A large group is cut into tiles by size band.
    Hashed bitmaps of the sets meet in the tiles first and bound every overlap from above; that leaves much
    smaller groups, and only their texts are sent to tiles, where sorted arrays are intersected.
 4. Connected components of the links give every document its group.
@@ -29,6 +29,12 @@ from tripyard.llm.words import mix, pieces, shingle_sets
 _BAND = np.uint64(0x632BE59BD9B4E019)
 _SEGMENT = np.uint64(0xD6E8FEB86659FD93)
 _BITMAP_BITS = 2048
+#: Bits of a shingle's hash that make room for how common it is, and for the lowest bit that buckets read.
+_SPARE_BITS = np.uint64(7)
+#: Shingles that meet in a bucket, about 10 MB. One that very many texts hold makes its bucket larger.
+_BUCKET_SHINGLES = 500_000
+_KEYS = pa.schema([("bucket", pa.int64()), ("keys", pa.binary()), ("nodes", pa.binary())])
+_SHINGLES = "bucket long, shingles binary, nodes binary, sizes binary"
 #: Bytes of text that a task works on at a time.
 _SLICE = 1 << 20
 
@@ -106,67 +112,81 @@ def _features(size: int):
     return run
 
 
-def segment_digests(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Segment digests of the sets, for their own size band and the next one, and the row of each."""
-    bands = size_bands(percent)
-    sizes = np.diff(offsets)
-    home = np.searchsorted(bands, sizes, side="right") - 1
-    found, rows = [], []
-    hashed = mix(values)
-    for shift in (0, 1):
-        band = home + shift
-        use = (sizes > 0) & (100 * sizes >= percent * bands[band]) if shift else sizes > 0
-        chosen = np.flatnonzero(use)
-        if not len(chosen):
-            continue
-        most = 2 * (100 - percent) * (bands[band + 1] - 1) // (100 + percent)
-        spare = most // 20 + 1
-        cuts = most + 1 + spare
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        segment = ((values >> np.uint64(32)) * cuts[row].astype(np.uint64)) >> np.uint64(32)
-        edge = np.ones(len(values), dtype=bool)
-        edge[1:] = (segment[1:] != segment[:-1]) | (row[1:] != row[:-1])
-        starts = np.flatnonzero(edge)
-        if not len(starts):
-            continue
-        digest = mix(np.add.reduceat(hashed, starts) + band[row[starts]].astype(np.uint64) * _BAND + segment[starts] * _SEGMENT)
-        keep = use[row[starts]]
-        found.append(digest[keep])
-        rows.append(row[starts][keep])
-        filled = np.bincount(row[starts], minlength=len(sizes))
-        for i in chosen[(cuts - filled)[chosen] > spare[chosen]]:
-            inside = segment[offsets[i] : offsets[i + 1]]
-            hollow = np.setdiff1d(np.arange(cuts[i], dtype=np.uint64), inside)
-            found.append(mix(hollow * _SEGMENT + np.full(len(hollow), band[i], np.uint64) * _BAND))
-            rows.append(np.full(len(hollow), i))
-    if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(found), np.concatenate(rows)
-
-
-def _bucketed_digests(size: int, percent: int, buckets: int, flush: int = 1 << 19):
+def _packed(buckets: int, by: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket that values of ``by`` fall in, with the part of every column that goes there."""
+    bucket = (by.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    parts = [pa.array([part.tobytes() for part in np.split(c[order], cuts[1:])][: len(cuts)], pa.binary()) for c in columns]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[order][cuts], pa.int64()), *parts], names=["bucket", "shingles", "nodes", "sizes"])
+
+
+def _unpacked(table: pa.Table) -> list[np.ndarray]:
+    types = {"shingles": np.uint64, "nodes": np.int64, "sizes": np.int32}
+    return [np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind) for name, kind in types.items()]
+
+
+def _dealt_shingles(size: int, buckets: int, flush: int = 1 << 18):
+    """Every shingle of every set, with the set's digest and size, in the bucket of the shingle."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        keys, nodes, waiting = [], [], 0
+        waiting: list[list[np.ndarray]] = []
         for batch in batches:
             for part in pieces(batch, limit=_SLICE):
                 values, offsets = shingle_sets(part.column("text"), size)
-                digest = _set_digests(values, offsets)
-                key, row = segment_digests(values, offsets, percent)
+                digest, sizes = _set_digests(values, offsets).view(np.int64), np.diff(offsets).astype(np.int32)
                 fresh = np.zeros(len(digest), dtype=bool)
                 for i, d in enumerate(digest.tolist()):
                     if d not in seen:
                         seen.add(d)
                         fresh[i] = True
-                use = fresh[row]
-                keys.append(key[use] & ~np.uint64(1))
-                nodes.append(digest[row[use]])
-                waiting += int(use.sum())
-                if waiting >= flush:
-                    yield pack_keys(keys, nodes, buckets)
-                    keys, nodes, waiting = [], [], 0
+                use = np.repeat(fresh, sizes)
+                waiting.append([values[use] >> _SPARE_BITS, np.repeat(digest[fresh], sizes[fresh]), np.repeat(sizes[fresh], sizes[fresh])])
+                if sum(len(w[0]) for w in waiting) >= flush:
+                    columns = [np.concatenate(c) for c in zip(*waiting, strict=True)]
+                    yield _packed(buckets, columns[0], *columns)
+                    waiting = []
         if waiting:
-            yield pack_keys(keys, nodes, buckets)
+            columns = [np.concatenate(c) for c in zip(*waiting, strict=True)]
+            yield _packed(buckets, columns[0], *columns)
+
+    return run
+
+
+def _shared_shingles(buckets: int):
+    """Shingles that several sets hold, led by how common they are (a power of two), in the bucket of the set."""
+
+    def run(table: pa.Table) -> pa.Table:
+        shingle, node, sizes = _unpacked(table)
+        order = np.argsort(shingle)
+        again = np.diff(shingle[order]) == 0
+        order = order[np.append(again, False) | np.insert(again, 0, False)] if len(order) else order
+        order = order[np.lexsort((node[order], shingle[order]))]
+        shingle, node, sizes = shingle[order], node[order], sizes[order]
+        fresh = (np.diff(shingle, prepend=~shingle[:1]) != 0) | (np.diff(node, prepend=~node[:1]) != 0)
+        shingle, node, sizes = shingle[fresh], node[fresh], sizes[fresh]
+        _, place, holders = np.unique(shingle, return_inverse=True, return_counts=True)
+        common = np.floor(np.log2(holders)).astype(np.uint64)[place]
+        shared = common > 0
+        ranked = shingle | common << np.uint64(64 - int(_SPARE_BITS))
+        return pa.Table.from_batches([_packed(buckets, node[shared], ranked[shared], node[shared], sizes[shared])])
+
+    return run
+
+
+def _rarest_shingles(percent: int, buckets: int):
+    """The shared shingles that a set meets others by: all but its most common ones, too few to make a link alone."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ranked, node, sizes = _unpacked(table)
+        order = np.lexsort((ranked, node))
+        ranked, node, sizes = ranked[order], node[order], sizes[order]
+        left = np.searchsorted(node, node, side="right") - np.arange(len(node))
+        meets = left >= (percent * sizes.astype(np.int64) + 99) // 100
+        if not meets.any():
+            return pa.Table.from_batches([], schema=_KEYS)
+        return pa.Table.from_batches([pack_keys([ranked[meets] << np.uint64(1)], [node[meets]], buckets)])
 
     return run
 
@@ -214,9 +234,11 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     classes = held(features.where("n_shingles > 0").groupBy("digest", "check").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap")), "equal-sets")
 
     total = features.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(shuffle_partitions(spark), total // 4_000_000 + 1)
-    digests = docs.mapInArrow(_bucketed_digests(size, percent, buckets), PACKED)
-    groups = connected_components(digests.groupBy("bucket").applyInArrow(link_holders, "a long, b long"))
+    buckets = max(shuffle_partitions(spark), total // _BUCKET_SHINGLES + 1)
+    dealt = docs.mapInArrow(_dealt_shingles(size, buckets), _SHINGLES)
+    shared = dealt.groupBy("bucket").applyInArrow(_shared_shingles(buckets), _SHINGLES)
+    keys = shared.groupBy("bucket").applyInArrow(_rarest_shingles(percent, buckets), PACKED)
+    groups = connected_components(keys.groupBy("bucket").applyInArrow(link_holders, "a long, b long"))
 
     member = classes.where("first_id is not null").join(groups, classes.digest == groups.node)
     band = band_of(F.col("n_shingles"), size_bands(percent).tolist())
