@@ -36,7 +36,7 @@ _BUCKET_SHINGLES = 500_000
 _KEYS = pa.schema([("bucket", pa.int64()), ("keys", pa.binary()), ("nodes", pa.binary())])
 _SHINGLES = "bucket long, shingles binary, nodes binary, sizes binary"
 #: Bytes of text that a task works on at a time.
-_SLICE = 1 << 20
+_SLICE = 1 << 19
 
 
 def size_bands(percent: int) -> np.ndarray:

@@ -94,7 +94,7 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(mix(total))
 
 
-def pieces(batch: pa.RecordBatch, text: str = "text", limit: int = 8 << 20):
+def pieces(batch: pa.RecordBatch, text: str = "text", limit: int = 1 << 19):
     """Slices of a batch whose texts hold at most ``limit`` bytes together (a longer text is a slice of its own)."""
     lengths = np.asarray(pc.binary_length(batch.column(text).cast(pa.large_string())).fill_null(0), dtype=np.int64)
     total, start = 0, 0
