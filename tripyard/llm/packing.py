@@ -2,7 +2,8 @@
 
 A grouping genetic algorithm: a solution is a set of bins; crossover injects the well-filled
 bins of one parent into the other, removes the bins that hold their documents a second
-time, and puts the displaced documents where they fit best. The pieces are dealt out to
+time, exchanges displaced documents for smaller ones of the remaining bins, and puts
+those left over where they fit best. The pieces are dealt out to
 slices of bounded size; several islands evolve each slice and send their best solution
 to the next island between epochs.
 """
@@ -10,6 +11,7 @@ to the next island between epochs.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import random
 import zlib
@@ -97,6 +99,65 @@ def best_fit(items: list[int], sizes: list[int], capacity: int, bins: list[list[
     return packed.bins
 
 
+class _Loose:
+    """Pieces without a bin, found by size: the fullest one or two of them that fit a given room."""
+
+    def __init__(self, capacity: int, items: list[int], sizes: list[int]):
+        self.capacity, self.sizes = capacity, sizes
+        self.of_size: list[list[int]] = [[] for _ in range(capacity + 1)]
+        #: Sizes that there are: bit s, and for sums of two, bit capacity - s.
+        self.there = self.mirrored = 0
+        for item in items:
+            self.add(item)
+
+    def add(self, item: int) -> None:
+        size = self.sizes[item]
+        self.of_size[size].append(item)
+        self.there |= 1 << size
+        self.mirrored |= 1 << (self.capacity - size)
+
+    def take(self, size: int) -> int:
+        item = self.of_size[size].pop()
+        if not self.of_size[size]:
+            self.there ^= 1 << size
+            self.mirrored ^= 1 << (self.capacity - size)
+        return item
+
+    def fullest(self, room: int, above: int) -> tuple[int, ...]:
+        """Sizes of one or two pieces whose sum is as large as it can be, over ``above`` and up to ``room``; or none."""
+        one = (self.there & ((2 << room) - 1)).bit_length() - 1
+        for total in range(room, max(one, above), -1):
+            firsts = self.there & (self.mirrored >> (self.capacity - total)) & ((2 << total) - 1)
+            if total % 2 == 0 and len(self.of_size[total // 2]) == 1:
+                firsts &= ~(1 << total // 2)
+            if firsts:
+                first = firsts.bit_length() - 1
+                return first, total - first
+        return (one,) if one > above else ()
+
+
+def exchange(bins: list[list[int]], displaced: list[int], sizes: list[int], capacity: int) -> tuple[list[list[int]], list[int]]:
+    """``bins`` and ``displaced`` after each bin gave up to two pieces for one or two displaced ones that fill it better."""
+    loose = _Loose(capacity, displaced, sizes)
+    better = []
+    for members in bins:
+        free = capacity - sum(sizes[i] for i in members)
+        gain, leaving, coming = 0, (), ()
+        for out in itertools.chain.from_iterable(itertools.combinations(members[:8], n) for n in range(3)):
+            if gain == free:
+                break
+            room = sum(sizes[i] for i in out)
+            found = loose.fullest(room + free, room + gain)
+            if found:
+                gain, leaving, coming = sum(found) - room, out, found
+        if gain:
+            members = [*(i for i in members if i not in leaving), *(loose.take(size) for size in coming)]
+            for item in leaving:
+                loose.add(item)
+        better.append(members)
+    return better, [item for items in loose.of_size for item in items]
+
+
 def cross(giver: list[list[int]], taker: list[list[int]], sizes: list[int], capacity: int, share: float) -> list[list[int]]:
     """The child of two solutions: the giver's best-filled bins whole, the taker's bins around them."""
     ranked = sorted(giver, key=lambda b: -sum(sizes[i] for i in b))
@@ -108,6 +169,7 @@ def cross(giver: list[list[int]], taker: list[list[int]], sizes: list[int], capa
             kept.append(members)
         else:
             displaced += [i for i in members if i not in taken]
+    kept, displaced = exchange(kept, displaced, sizes, capacity)
     return best_fit(displaced, sizes, capacity, [*injected, *kept])
 
 
