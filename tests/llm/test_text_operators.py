@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 
 from tripyard.llm.bpe import TOKENIZER_FILE, encode_and_decode, encoder, read_definition, tokenizer_path
 from tripyard.llm.line_dedup import drop_repeated_lines, repeated_near_lines, within_edits
-from tripyard.llm.ngram_join import drop_near_copies, near_copy_groups
-from tripyard.llm.packing import packed_documents
+from tripyard.llm.ngram_join import FREQUENT, drop_near_copies, near_copy_groups
+from tripyard.llm.packing import best_fit, evolve, packed_documents
 from tripyard.llm.passage_dedup import cut_passages, drop_repeated_passages
 from tripyard.llm.quality_rules import judged_documents
 from tripyard.llm.sharding import interleaved_shards
@@ -71,7 +71,8 @@ def test_near_copy_groups_match_all_pairs(docs, rows, none):
     assert near_copy_groups(none).count() == 0
 
 
-def test_texts_made_of_common_phrases_link_like_all_pairs(spark):
+@pytest.mark.parametrize("frequent", [FREQUENT, 8])
+def test_texts_made_of_common_phrases_link_like_all_pairs(spark, frequent):
     rng = random.Random(11)
     phrases = [_prose(rng, 12) for _ in range(12)]
     texts = [" ".join(rng.choice(phrases) if rng.random() < share else _prose(rng, 6) for _ in range(rng.choice([1, 3, 12]))) for share in (0.5, 0.9, 1.0) for _ in range(60)]
@@ -85,7 +86,7 @@ def test_texts_made_of_common_phrases_link_like_all_pairs(spark):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     assert 20 < len(set(group)) < len(texts) - 20
-    assert {r.doc_id: r.component_id for r in near_copy_groups(table).collect()} == dict(enumerate(group))
+    assert {r.doc_id: r.component_id for r in near_copy_groups(table, frequent=frequent).collect()} == dict(enumerate(group))
 
 
 def test_near_copies_keep_one_of_each_group(spark, docs):
@@ -180,6 +181,19 @@ def test_bpe_equals_the_library_and_decodes(docs, rows, none):
     assert encode_and_decode(docs, path).count() == docs.count() and encode_and_decode(none, path).count() == 0
 
 
+def test_crossover_saves_sequences_that_best_fit_decreasing_needs():
+    """Made-up sizes that fill 40 sequences in threes, where the largest pieces mislead a greedy packing."""
+    rng, sizes = random.Random(5), []
+    for _ in range(40):
+        large, middle = rng.randint(380, 490), rng.randint(251, 258)
+        sizes += [large, middle, 1000 - large - middle]
+    rng.shuffle(sizes)
+    packed = evolve(sizes, 1000, [], seed=1)
+    assert sorted(i for b in packed for i in b) == list(range(len(sizes)))
+    assert all(sum(sizes[i] for i in b) <= 1000 for b in packed)
+    assert len(packed) <= len(best_fit(list(range(len(sizes))), sizes, 1000)) - 3
+
+
 def test_packing_is_gapless_and_tight(docs, rows, none):
     path = tokenizer_path(TOKENIZER_FILE)
     pieces = packed_documents(docs, path, capacity=256).collect()

@@ -31,9 +31,18 @@ _SEGMENT = np.uint64(0xD6E8FEB86659FD93)
 _BITMAP_BITS = 2048
 #: Bits of a shingle's hash that make room for how common it is, and for the lowest bit that buckets read.
 _SPARE_BITS = np.uint64(7)
-#: Shingles that meet in a bucket, about 10 MB. One that very many texts hold makes its bucket larger.
+#: Shingles that meet in a bucket, about 10 MB.
 _BUCKET_SHINGLES = 500_000
+#: A shingle that more texts hold is not counted in one bucket: its sets take it for the most common without meeting there.
+FREQUENT = 1 << 20
+_MOST_COMMON = np.uint64(62)
+_COMMON_SHIFT = np.uint64(64) - _SPARE_BITS
+#: Shingles among which a task looks for frequent ones at a time, and how often it must see one to report it.
+_REPORT_SHINGLES = 1 << 20
+_REPORT_TIMES = 4
 _KEYS = pa.schema([("bucket", pa.int64()), ("keys", pa.binary()), ("nodes", pa.binary())])
+_OFTEN = pa.struct([("shingle", pa.int64()), ("times", pa.int64())])
+_FEATURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.int64()), ("check", pa.int64()), ("bitmap", pa.binary()), ("often", pa.list_(_OFTEN))])
 _SHINGLES = "bucket long, shingles binary, nodes binary, sizes binary"
 #: Bytes of text that a task works on at a time.
 _SLICE = 1 << 19
@@ -92,11 +101,27 @@ def _maybe_linked(percent: int):
     return run
 
 
+def _report(waiting: list[np.ndarray]) -> pa.RecordBatch:
+    """A row without a document: the shingles that several of the last texts hold, and how many do."""
+    shingle, times = np.unique(np.concatenate(waiting) >> _SPARE_BITS, return_counts=True)
+    often = times >= _REPORT_TIMES
+    report = pa.array([{"shingle": a, "times": b} for a, b in zip(shingle[often].view(np.int64).tolist(), times[often].tolist(), strict=True)], _OFTEN)
+    columns = [pa.nulls(1, kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())]
+    return pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays([0, len(report)], report)], names=_FEATURES.names)
+
+
 def _features(size: int):
+    """Size, digests and bitmap of every text's set, and reports of frequent shingles in rows of their own."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
         for batch in batches:
             for part in pieces(batch, limit=_SLICE):
                 values, offsets = shingle_sets(part.column("text"), size)
+                waiting.append(values)
+                if sum(map(len, waiting)) >= _REPORT_SHINGLES:
+                    yield _report(waiting)
+                    waiting = []
                 second = _set_digests(mix(values), offsets)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -105,9 +130,12 @@ def _features(size: int):
                         pa.array(_set_digests(values, offsets).view(np.int64)),
                         pa.array(second.view(np.int64)),
                         pa.array([b.tobytes() for b in set_bitmaps(values, offsets)], pa.binary()),
+                        pa.nulls(part.num_rows, _FEATURES.field("often").type),
                     ],
-                    names=["doc_id", "n_shingles", "digest", "check", "bitmap"],
+                    names=_FEATURES.names,
                 )
+        if waiting:
+            yield _report(waiting)
 
     return run
 
@@ -126,8 +154,20 @@ def _unpacked(table: pa.Table) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind) for name, kind in types.items()]
 
 
-def _dealt_shingles(size: int, buckets: int, flush: int = 1 << 18):
-    """Every shingle of every set, with the set's digest and size, in the bucket of the shingle."""
+def frequent_shingles(features: DataFrame, total: int, least: int) -> np.ndarray:
+    """The shingles reported for over ``least`` texts, sorted; ``least`` rises with ``total``, so there are at most 2 ** 18, 2 MB."""
+    often = features.select(F.explode("often").alias("o")).groupBy("o.shingle").agg(F.sum("o.times").alias("times"))
+    found = often.where(F.col("times") > max(least, total >> 18)).select("shingle").toArrow()
+    return np.sort(found.column("shingle").to_numpy().view(np.uint64))
+
+
+def _dealt_shingles(size: int, buckets: int, frequent: np.ndarray, flush: int = 1 << 18):
+    """Every shingle of every set, with the set's digest and size, in the bucket of the shingle; frequent ones in that of the set."""
+
+    def packed(waiting: list[list[np.ndarray]]) -> pa.RecordBatch:
+        shingle, node, sizes = (np.concatenate(c) for c in zip(*waiting, strict=True))
+        often = np.isin(shingle, frequent)
+        return _packed(buckets, np.where(often, node.view(np.uint64), shingle), shingle | often * (_MOST_COMMON << _COMMON_SHIFT), node, sizes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -144,12 +184,10 @@ def _dealt_shingles(size: int, buckets: int, flush: int = 1 << 18):
                 use = np.repeat(fresh, sizes)
                 waiting.append([values[use] >> _SPARE_BITS, np.repeat(digest[fresh], sizes[fresh]), np.repeat(sizes[fresh], sizes[fresh])])
                 if sum(len(w[0]) for w in waiting) >= flush:
-                    columns = [np.concatenate(c) for c in zip(*waiting, strict=True)]
-                    yield _packed(buckets, columns[0], *columns)
+                    yield packed(waiting)
                     waiting = []
         if waiting:
-            columns = [np.concatenate(c) for c in zip(*waiting, strict=True)]
-            yield _packed(buckets, columns[0], *columns)
+            yield packed(waiting)
 
     return run
 
@@ -161,15 +199,17 @@ def _shared_shingles(buckets: int):
         shingle, node, sizes = _unpacked(table)
         order = np.argsort(shingle)
         again = np.diff(shingle[order]) == 0
-        order = order[np.append(again, False) | np.insert(again, 0, False)] if len(order) else order
+        often = shingle[order] >> _COMMON_SHIFT > 0
+        order = order[np.append(again, False) | np.insert(again, 0, False) | often] if len(order) else order
         order = order[np.lexsort((node[order], shingle[order]))]
         shingle, node, sizes = shingle[order], node[order], sizes[order]
         fresh = (np.diff(shingle, prepend=~shingle[:1]) != 0) | (np.diff(node, prepend=~node[:1]) != 0)
         shingle, node, sizes = shingle[fresh], node[fresh], sizes[fresh]
         _, place, holders = np.unique(shingle, return_inverse=True, return_counts=True)
         common = np.floor(np.log2(holders)).astype(np.uint64)[place]
-        shared = common > 0
-        ranked = shingle | common << np.uint64(64 - int(_SPARE_BITS))
+        often = shingle >> _COMMON_SHIFT > 0
+        shared = often | (common > 0)
+        ranked = np.where(often, shingle, shingle | common << _COMMON_SHIFT)
         return pa.Table.from_batches([_packed(buckets, node[shared], ranked[shared], node[shared], sizes[shared])])
 
     return run
@@ -220,22 +260,25 @@ def _linked(size: int, percent: int):
     return run
 
 
-def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, frequent: int = FREQUENT) -> DataFrame:
     """One row per row of ``docs`` (doc_id long, text string): doc_id, n_shingles, component_id.
 
     component_id is the smallest doc_id reachable over links, the document's own
     included. A null or wordless text has no shingle and links with nothing. A row
     without doc_id gets the group of equal texts, or null if it has none. Other
-    columns of ``docs`` are ignored.
+    columns of ``docs`` are ignored. Shingles of more than ``frequent`` texts are
+    spread over the buckets of their sets; the groups are the same for any value.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     spark = docs.sparkSession
-    features = held(docs.mapInArrow(_features(size), "doc_id long, n_shingles long, digest long, check long, bitmap binary"), "shingle-counts")
+    kinds = "doc_id long, n_shingles long, digest long, check long, bitmap binary, often array<struct<shingle: long, times: long>>"
+    reported = held(docs.mapInArrow(_features(size), kinds), "shingle-counts")
+    features = reported.where("often is null").drop("often")
     classes = held(features.where("n_shingles > 0").groupBy("digest", "check").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap")), "equal-sets")
 
     total = features.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(shuffle_partitions(spark), total // _BUCKET_SHINGLES + 1)
-    dealt = docs.mapInArrow(_dealt_shingles(size, buckets), _SHINGLES)
+    dealt = docs.mapInArrow(_dealt_shingles(size, buckets, frequent_shingles(reported, total, frequent)), _SHINGLES)
     shared = dealt.groupBy("bucket").applyInArrow(_shared_shingles(buckets), _SHINGLES)
     keys = shared.groupBy("bucket").applyInArrow(_rarest_shingles(percent, buckets), PACKED)
     groups = connected_components(keys.groupBy("bucket").applyInArrow(link_holders, "a long, b long"))
