@@ -58,7 +58,8 @@ def connected_components(edges: DataFrame, at_once: int = AT_ONCE) -> DataFrame:
     minimum and in a join, so one with very many neighbours stays cheap.
     A null end or a self-loop adds nothing.
     """
-    current = held(edges.where("a <> b").mapInArrow(_stars, _EDGE), "edges")
+    # Edges mostly come out of Python workers: written first, they do not keep those beside the ones that join them.
+    current = held(held(edges.where("a <> b"), "found-edges").mapInArrow(_stars, _EDGE), "edges")
     while (left := current.count()) > at_once and _unsettled(current):
         both = current.union(current.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("node"), F.least("a", "low").alias("low"))
