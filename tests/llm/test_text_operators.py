@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tripyard.llm import vector_search
 from tripyard.llm.bpe import TOKENIZER_FILE, encode_and_decode, encoder, read_definition, tokenizer_path
 from tripyard.llm.line_dedup import drop_repeated_lines, repeated_near_lines, within_edits
 from tripyard.llm.ngram_join import FREQUENT, drop_near_copies, near_copy_groups
@@ -19,7 +20,7 @@ from tripyard.llm.sharding import interleaved_shards
 from tripyard.llm.token_files import TOKENIZER_FILE as WORD_FILE
 from tripyard.llm.token_files import WordEncoder, token_starts, write_token_files
 from tripyard.llm.toxicity import toxicity_scores, train
-from tripyard.llm.vector_search import top_inner_products
+from tripyard.llm.vector_search import Best, MTree, top_inner_products
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -315,3 +316,52 @@ def test_vector_search_matches_brute_force(spark):
         scores = [(-int(np.dot(vectors[query], v)), i) for i, v in vectors.items() if i != query]
         assert got[query] == [(-s, i) for s, i in sorted(scores)[:5]]
     assert top_inner_products(table.limit(0), table.limit(0), 5).count() == 0
+
+
+def test_vector_search_sends_no_large_rows_and_bounds_its_tasks(spark, monkeypatch):
+    """With room for a few vectors a task, queries and candidates meet in many small groups, and the answers stay exact."""
+    monkeypatch.setattr("tripyard.llm.vector_search.SHARE_BYTES", 600)
+    monkeypatch.setattr("tripyard.llm.vector_search.BLOCK_BYTES", 60)
+    rng = np.random.default_rng(6)
+    points = rng.integers(-9, 10, (500, 6))
+    table = spark.createDataFrame([(i, p) for i, p in enumerate(points.astype(float).tolist())], "vec_id long, vector array<double>")
+    groups, search = spark.sparkContext.accumulator(0), vector_search._search
+
+    def counted(*settings):
+        run = search(*settings)
+
+        def count(key, queries, candidates):
+            assert queries.nbytes + candidates.nbytes < 5_000
+            groups.add(1)
+            return run(key, queries, candidates)
+
+        return count
+
+    monkeypatch.setattr(vector_search, "_search", counted)
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_inner_products(table.where("vec_id % 20 = 0"), table, 5).collect()}
+    assert groups.value >= 12
+    for query in range(0, 500, 20):
+        scores = sorted((-int(points[query] @ p), i) for i, p in enumerate(points) if i != query)[:5]
+        assert [got[query, k + 1] for k in range(5)] == [(i, -s) for s, i in scores]
+
+
+@pytest.mark.parametrize("made", ["spread", "clustered", "copies"])
+def test_metric_trees_match_brute_force_below_inner_nodes(made):
+    rng = np.random.default_rng(1)
+    points = np.floor(rng.normal(0, 8, (4000, 16)))
+    if made == "clustered":
+        points = np.floor(rng.normal(0, 60, (40, 16)))[rng.integers(0, 40, 4000)] + np.floor(rng.normal(0, 2, (4000, 16)))
+    if made == "copies":
+        points[rng.random(4000) < 0.5] = points[0]
+    ids, norm = rng.permutation(4000), float((points**2).sum(axis=1).max())
+    best, scored = Best(ids[::20], 20), 0
+    for start in (0, 2000):
+        tree = MTree(ids[start : start + 2000], points[start : start + 2000].astype(np.float32), norm, page=64)
+        tree.search(points[::20].astype(np.float32), best)
+        scored += tree.scored
+    for k, (own, query) in enumerate(zip(ids[::20], points[::20])):
+        scores = points @ query
+        order = [i for i in np.lexsort((ids, -scores)) if ids[i] != own][:20]
+        assert best.ids[k].tolist() == ids[order].tolist() and best.scores[k].tolist() == scores[order].tolist()
+    if made == "clustered":
+        assert scored < 0.1 * 200 * 4000
